@@ -130,7 +130,7 @@ def parse_access_lines(
     groups = _groups_array(v, layout).alias("_g")
     staged = df.where(fits_layout(v, layout)).select(*keep, groups)
     fields = {name: F.col("_g")[i] for i, name in enumerate(layout.groups)}
-    out: list[Column] = [F.col(k) for k in keep]
+    out: list[Column] = []
     for name in layout.groups:
         if name == "request":
             req = fields[name]
@@ -139,7 +139,11 @@ def parse_access_lines(
             out.append(F.when(ok, F.regexp_extract(req, layout.java_request_pattern, 2)).alias("url"))
         else:
             out.append(fields[name].alias(name))
-    return staged.select(*out)
+    # The fields leave through a one-row inline: a filter on them (identity
+    # rule, click test) then stays above this step. Through a plain projection
+    # Catalyst would push it down by copying the whole split expression into
+    # the filter, running the line pattern again for every field it tests.
+    return staged.select(*keep, F.inline(F.array(F.struct(*out))))
 
 
 def unparsed_lines(
