@@ -25,6 +25,10 @@ UTC_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
+# English month abbreviations as nginx writes them; Spark's parser alone would
+# also take other letter cases.
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,7 +36,11 @@ def _col(c: Column | str) -> Column:
 
 def log_time_utc(c: Column | str, in_pattern: str = LOG_TIME_PATTERN) -> Column:
     """The instant named by a log time, as a UTC ``TIMESTAMP_NTZ`` (null if unreadable)."""
-    seconds = F.unix_seconds(F.try_to_timestamp(_col(c), F.lit(in_pattern)))
+    text = _col(c)
+    parsed = F.try_to_timestamp(text, F.lit(in_pattern))
+    if in_pattern == LOG_TIME_PATTERN:
+        parsed = F.when(F.substring(text, 4, 3).isin(*MONTHS), parsed)
+    seconds = F.unix_seconds(parsed)
     return F.timestamp_add("SECOND", seconds, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
 
 
@@ -57,10 +65,11 @@ def reformat_log_time(
 def format_log_time_sql(arg: str, in_pattern: str = LOG_TIME_PATTERN) -> str:
     """The SQL expression of :func:`reformat_log_time` applied to ``arg``."""
     pattern = in_pattern.replace("'", "''")
-    return (
-        f"CAST(timestampadd(SECOND, unix_seconds(try_to_timestamp({arg}, '{pattern}')), "
-        f"TIMESTAMP_NTZ'{_EPOCH_NTZ}') AS STRING)"
-    )
+    parsed = f"try_to_timestamp({arg}, '{pattern}')"
+    if in_pattern == LOG_TIME_PATTERN:
+        months = ", ".join(f"'{m}'" for m in MONTHS)
+        parsed = f"CASE WHEN substring({arg}, 4, 3) IN ({months}) THEN {parsed} END"
+    return f"CAST(timestampadd(SECOND, unix_seconds({parsed}), TIMESTAMP_NTZ'{_EPOCH_NTZ}') AS STRING)"
 
 
 def register_format_log_time(

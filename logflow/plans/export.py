@@ -41,7 +41,7 @@ from logflow.operators.interactions import (
 )
 from logflow.operators.parsing import COMBINED_WITH_SUBSCRIBER, LineLayout, parse_access_lines
 from logflow.sinks.text import consolidate_text, write_text_overwrite
-from logflow.sources.logs import read_log_lines
+from logflow.sources.logs import log_lines
 
 CLICK_BRANCH = 0
 VISIT_BRANCH = 1
@@ -110,21 +110,25 @@ def export_interactions(
 
 def interaction_export(
     spark: SparkSession,
-    click_logs: str | Sequence[str],
+    click_logs: str | Sequence[str] | DataFrame,
     parts_dir: str,
     output_dir: str,
-    visit_logs: str | Sequence[str] | None = None,
+    visit_logs: str | Sequence[str] | DataFrame | None = None,
     options: ExportOptions = DEFAULT_OPTIONS,
 ) -> str:
-    """The export over access-log files.
+    """The export over access logs.
 
     ``click_logs`` and ``visit_logs`` are paths or globs (plain and gzip files
-    may share one pattern); ``visit_logs`` defaults to the click input, which
-    is then read and parsed once.
+    may share one pattern) or DataFrames of lines; ``visit_logs`` defaults to
+    the click input, which is then read and parsed once.
     """
-    same = visit_logs is None or list(_as_list(visit_logs)) == list(_as_list(click_logs))
-    clicks = parse_access_lines(read_log_lines(spark, click_logs), layout=options.layout)
-    visits = None if same else parse_access_lines(read_log_lines(spark, visit_logs), layout=options.layout)
+    same = visit_logs is None or visit_logs is click_logs or (
+        not isinstance(visit_logs, DataFrame)
+        and not isinstance(click_logs, DataFrame)
+        and _as_list(visit_logs) == _as_list(click_logs)
+    )
+    clicks = parse_access_lines(log_lines(spark, click_logs), layout=options.layout)
+    visits = None if same else parse_access_lines(log_lines(spark, visit_logs), layout=options.layout)
     return export_interactions(spark, clicks, parts_dir, output_dir, visits, options)
 
 

@@ -1,6 +1,7 @@
 """Jobs over access-log files: rotated logs, one gzip log, or the dated archive.
 
-Inputs are paths or globs (see :mod:`logflow.sources.logs`); the archive jobs
+Inputs are paths or globs, or a DataFrame of lines from one of the readers in
+:mod:`logflow.sources.logs` (for example :func:`read_rotated_logs`); the archive jobs
 select their files by folder (day, host) and never look at times inside lines,
 so late lines written into a day's folder belong to that day.
 """
@@ -17,32 +18,36 @@ from logflow.operators.parsing import parse_access_lines
 from logflow.operators.reports import verb_status_report as status_counts_by_verb
 from logflow.plans import sql_reports
 from logflow.plans.export import DEFAULT_OPTIONS, ExportOptions, export_branch, export_interactions
-from logflow.sources.logs import read_archive_day, read_gzip_log, read_log_lines
+from logflow.sources.logs import log_lines, read_archive_day, read_gzip_log
 
 
-def parsed_logs(spark: SparkSession, logs: str | Sequence[str]) -> DataFrame:
-    return parse_access_lines(read_log_lines(spark, logs))
+Logs = str | Sequence[str] | DataFrame
 
 
-def identified_clicks(spark: SparkSession, logs: str | Sequence[str]) -> DataFrame:
+def parsed_logs(spark: SparkSession, logs: Logs) -> DataFrame:
+    """Parsed rows of ``logs`` (paths or globs, or a DataFrame of lines)."""
+    return parse_access_lines(log_lines(spark, logs))
+
+
+def identified_clicks(spark: SparkSession, logs: Logs) -> DataFrame:
     """Which subscribers clicked an ad, when (UTC) and with what browser."""
     return click_interactions(parsed_logs(spark, logs))
 
 
-def verb_status_report(spark: SparkSession, logs: str | Sequence[str]) -> DataFrame:
+def verb_status_report(spark: SparkSession, logs: Logs) -> DataFrame:
     """Requests per method and status over the logs, in method order."""
     return status_counts_by_verb(parsed_logs(spark, logs))
 
 
 def click_export(
-    spark: SparkSession, logs: str | Sequence[str], output_dir: str, options: ExportOptions = DEFAULT_OPTIONS
+    spark: SparkSession, logs: Logs, output_dir: str, options: ExportOptions = DEFAULT_OPTIONS
 ) -> str:
     """The export's click branch alone, as a fully quoted CSV folder."""
     return export_branch(parsed_logs(spark, logs), output_dir, "clicks", options)
 
 
 def visit_export(
-    spark: SparkSession, logs: str | Sequence[str], output_dir: str, options: ExportOptions = DEFAULT_OPTIONS
+    spark: SparkSession, logs: Logs, output_dir: str, options: ExportOptions = DEFAULT_OPTIONS
 ) -> str:
     """The export's visit branch alone (every identified request), as a CSV folder."""
     return export_branch(parsed_logs(spark, logs), output_dir, "visits", options)

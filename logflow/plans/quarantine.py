@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from logflow.operators.parsing import COMBINED_WITH_SUBSCRIBER, LineLayout, fits_layout, parse_access_lines
-from logflow.sources.logs import read_lines_with_position, read_log_lines
+from logflow.sources.logs import log_lines, read_lines_with_position
 
 QUARANTINE_COLUMNS = ("path", "line_no", "value")
 
 
 def bad_lines(
     spark: SparkSession,
-    paths: str | Sequence[str],
+    logs: str | Sequence[str] | DataFrame,
     root: str | None = None,
     layout: LineLayout = COMBINED_WITH_SUBSCRIBER,
 ) -> DataFrame:
@@ -29,13 +29,13 @@ def bad_lines(
     The layout test runs before the lines are joined to their file ranges,
     so only bad lines take part in that join.
     """
-    lines = read_lines_with_position(spark, paths, root)
+    lines = read_lines_with_position(spark, logs, root)
     return lines.where(~fits_layout("value", layout)).select(*QUARANTINE_COLUMNS)
 
 
 def quarantine_unparsed_lines(
     spark: SparkSession,
-    paths: str | Sequence[str],
+    logs: str | Sequence[str] | DataFrame,
     quarantine_dir: str,
     parsed_dir: str | None = None,
     root: str | None = None,
@@ -46,9 +46,9 @@ def quarantine_unparsed_lines(
 
     Returns the quarantine table as stored.
     """
-    bad_lines(spark, paths, root, layout).write.mode("overwrite").parquet(quarantine_dir)
+    bad_lines(spark, logs, root, layout).write.mode("overwrite").parquet(quarantine_dir)
     if parsed_dir is not None:
-        parse_access_lines(read_log_lines(spark, paths), layout=layout).write.mode(
+        parse_access_lines(log_lines(spark, logs), layout=layout).write.mode(
             "overwrite"
         ).parquet(parsed_dir)
     return spark.read.parquet(quarantine_dir).select(*QUARANTINE_COLUMNS)

@@ -41,7 +41,7 @@ def _one_per_record(df: DataFrame) -> DataFrame:
 
 # UTC text of a log time, or null: the SQL twin of reformat_log_time.
 _UTC_TIME = r"""CASE WHEN regexp_full_match(date_time,
-      '\d\d/[A-Z][a-z][a-z]/\d{4}:\d\d:\d\d:\d\d [+-]\d{4}')
+      '\d\d/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d\d:\d\d:\d\d [+-]\d{4}')
     THEN strftime(try_strptime(left(date_time, 20), '%d/%b/%Y:%H:%M:%S')
       - (CASE WHEN substr(date_time, 22, 1) = '-' THEN -1 ELSE 1 END)
         * to_minutes(CAST(substr(date_time, 23, 2) AS INTEGER) * 60

@@ -8,8 +8,9 @@ cannot be split and is read by one task, so very large gzip files should be
 repartitioned before heavy parsing (see :func:`read_gzip_log`).
 
 Paths are Hadoop paths or globs under any file system URI (``file:``,
-``hdfs:``, ``s3a:``...). A pattern that matches no file raises
-``PATH_NOT_FOUND`` instead of giving an empty result.
+``hdfs:``, ``s3a:``...). A glob that matches no file raises ``PATH_NOT_FOUND``;
+a folder read (:func:`read_log_tree`) with no matching file raises
+``FileNotFoundError``: never an empty result.
 
 Archive layout: ``<root>/yyyy/MM/dd/access/<host>/<file>``, one folder per day
 and host; rotated files are named ``access.log-<date>-<epoch>[.gz]`` next to
@@ -43,6 +44,30 @@ def read_log_lines(
     return spark.read.option("lineSep", line_sep).text(_paths(paths))
 
 
+def read_log_tree(
+    spark: SparkSession,
+    folder: str,
+    name_pattern: str | None = None,
+    line_sep: str = LINE_SEP,
+) -> DataFrame:
+    """Lines of every file under ``folder``, at any depth, whose name matches ``name_pattern``.
+
+    The folder is listed recursively by Spark (in parallel once a level has
+    many sub-folders), which is far cheaper than expanding a glob into
+    thousands of file paths. Hidden files (``.`` or ``_`` prefix) are skipped.
+    A folder holding no matching file is an error, like a glob that matches
+    nothing.
+    """
+    reader = spark.read.option("lineSep", line_sep).option("recursiveFileLookup", "true")
+    if name_pattern:
+        reader = reader.option("pathGlobFilter", name_pattern)
+    df = reader.text(folder)
+    if not df.inputFiles():
+        what = f"files named {name_pattern}" if name_pattern else "files"
+        raise FileNotFoundError(f"no {what} under {folder}")
+    return df
+
+
 def rotated_logs_pattern(root: str, name_pattern: str = ROTATED_ACCESS_LOGS) -> str:
     """Glob for files named ``name_pattern`` in every day and host folder of the archive."""
     return f"{root.rstrip('/')}/*/*/*/access/*/{name_pattern}"
@@ -51,8 +76,12 @@ def rotated_logs_pattern(root: str, name_pattern: str = ROTATED_ACCESS_LOGS) ->
 def read_rotated_logs(
     spark: SparkSession, root: str, name_pattern: str = ROTATED_ACCESS_LOGS
 ) -> DataFrame:
-    """Every rotated access log of the archive (plain or gzip), one row per line."""
-    return read_log_lines(spark, rotated_logs_pattern(root, name_pattern))
+    """Every rotated access log under ``root`` (plain or gzip), one row per line.
+
+    The name pattern applies in every folder of the tree; live ``access.log``
+    and ``error.log-…`` files are not matched.
+    """
+    return read_log_tree(spark, root, name_pattern)
 
 
 def _day(day: dt.date | str) -> dt.date:
@@ -60,9 +89,10 @@ def _day(day: dt.date | str) -> dt.date:
 
 
 def archive_folder(root: str, day: dt.date | str, host: str | None = None) -> str:
-    """The archive folder of one day and host (every host when ``host`` is None)."""
+    """The archive folder of one day and host, or of the whole day when ``host`` is None."""
     d = _day(day)
-    return f"{root.rstrip('/')}/{d:%Y}/{d:%m}/{d:%d}/access/{host if host else '*'}"
+    folder = f"{root.rstrip('/')}/{d:%Y}/{d:%m}/{d:%d}/access"
+    return f"{folder}/{host}" if host else folder
 
 
 def read_archive_day(
@@ -70,10 +100,10 @@ def read_archive_day(
 ) -> DataFrame:
     """All files one host (or every host) wrote for one day, whatever their name.
 
-    Selection is by folder alone; the times inside lines play no part. An
-    empty or missing folder is an error.
+    Selection is by folder alone; the times inside lines play no part. A
+    missing folder, or one without files, is an error.
     """
-    return read_log_lines(spark, archive_folder(root, day, host) + "/*")
+    return read_log_tree(spark, archive_folder(root, day, host))
 
 
 def read_gzip_log(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
@@ -87,17 +117,24 @@ def read_gzip_log(spark: SparkSession, path: str, partitions: int | None = None)
     return df.repartition(partitions) if partitions else df
 
 
+def log_lines(spark: SparkSession, logs: str | Sequence[str] | DataFrame) -> DataFrame:
+    """``logs`` as lines: a DataFrame of lines is used as it is, paths or globs are read."""
+    return logs if isinstance(logs, DataFrame) else read_log_lines(spark, logs)
+
+
 def read_lines_with_position(
     spark: SparkSession,
-    paths: str | Sequence[str],
+    logs: str | Sequence[str] | DataFrame,
     root: str | None = None,
-    line_sep: str = LINE_SEP,
 ) -> DataFrame:
     """Lines with the file they come from and their 1-based position in it.
 
     Columns: ``path`` (relative to ``root`` when given, else the file URI),
     ``line_no`` and ``value``.
 
+    ``logs`` is paths or globs, or a DataFrame straight from a text read
+    (such as :func:`read_rotated_logs`), whose file metadata is used.
+
     Spark's text source does not number lines, and a plain file may be split
     into several ranges read by different tasks. Within one task the lines of
     a range come in file order, so a row index taken right at the scan
@@ -108,7 +145,7 @@ def read_lines_with_position(
     lines to ranges is left to the planner, which broadcasts the range table
     at run time when it is small.
     """
-    scan = read_log_lines(spark, paths, line_sep).select(
+    scan = log_lines(spark, logs).select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),

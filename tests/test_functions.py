@@ -28,6 +28,9 @@ TIMES = [
     ("5/Nov/2015:13:05:09 -0200", None),
     ("2016-03-05T10:00:00Z", None),
     ("10/Mar/2016:24:00:00 +0000", None),
+    ("10/mar/2016:10:00:00 +0000", None),
+    ("10/MAR/2016:10:00:00 +0000", None),
+    ("10/Mar/20160:10:00:00 +0000", None),
     ("x", None),
     ("", None),
     (None, None),

@@ -67,15 +67,18 @@ def test_archive_day_and_host(spark, workdir):
     day = read_archive_day(spark, workdir, "2015-11-15")
     assert day.count() == 3 * (2 * len(GOLDEN_LOG) + 2 + 1)
     assert archive_folder("s3a://bucket/logs", "2016-03-05", "h") == "s3a://bucket/logs/2016/03/05/access/h"
+    assert archive_folder("/logs/", "2016-03-05") == "/logs/2016/03/05/access"
 
 
 def test_archive_empty_folder_is_an_error(spark, workdir):
     _archive(workdir)
     os.makedirs(f"{workdir}/2015/11/17/access/h1")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         read_archive_day(spark, workdir, "2015-11-17", "h1").count()
     with pytest.raises(AnalysisException):
         read_archive_day(spark, workdir, "2015-11-15", "h").count()
+    with pytest.raises(FileNotFoundError):
+        read_rotated_logs(spark, f"{workdir}/2015/11/17")
 
 
 def test_rotated_logs_of_the_archive(spark, workdir):
