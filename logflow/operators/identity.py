@@ -38,9 +38,13 @@ def strict_identity(msisdn="msisdn", xcall="xcall", verb="verb", missing: str =
 
 
 def is_click(url="url", marker: str = CLICK_MARKER) -> Column:
-    """Literal substring test; a null target is never a click."""
+    """Literal substring test; a null target gives null, which no filter keeps.
+
+    Left as a plain ``contains`` so that a filter on a Parquet table is pushed
+    down to the scan.
+    """
     u = F.col(url) if isinstance(url, str) else url
-    return F.coalesce(u.contains(marker), F.lit(False))
+    return u.contains(marker)
 
 
 def identified_loose(df: DataFrame, missing: str = MISSING) -> DataFrame:

@@ -2,10 +2,13 @@
 
 Each job takes the folder holding the ``log_records`` table and returns a
 DataFrame. Records may arrive twice (an identical copy with the same
-``record_id``); jobs that report per record keep one row per ``record_id``
-with ``dropDuplicates``, which combines copies map-side before the shuffle, so
+``record_id``); jobs that report per record keep one row per ``record_id``.
+As copies are equal rows, that is a ``distinct`` over the columns the job
+needs: a hash aggregate that combines copies map-side before the shuffle, so
 even a record copied very many times costs one row per map task on the wire.
-Jobs that filter or project keep every copy, as the records arrived.
+(``dropDuplicates`` on the id alone would carry the other columns through
+``first()``, which Spark can only run as a sort-based aggregate.) Jobs that
+filter or project keep every copy, as the records arrived.
 
 Beside each job, ``*_EXPECTED_SQL`` states its rows in plain SQL over the
 same table (DuckDB dialect), for checking the job against.
@@ -34,7 +37,8 @@ SEMICOLON_DIALECT = CsvDialect(delimiter=";", quote="'", quoting=Quoting.ALL)
 
 
 def _one_per_record(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(["record_id"])
+    """One row per record: copies are equal rows, so a distinct over ``df``'s columns."""
+    return df.distinct()
 
 
 # --- expected rows, in DuckDB SQL -------------------------------------------
