@@ -49,7 +49,13 @@ def register_logs(
     name: str = LOGS_TABLE,
     storage_level: StorageLevel | None = StorageLevel.DISK_ONLY,
 ) -> DataFrame:
-    """Expose parsed rows as the temporary view ``name``, kept at ``storage_level``."""
+    """Expose parsed rows as the temporary view ``name``, kept at ``storage_level``.
+
+    A table registered earlier under the same name is released first, so
+    re-registering does not pile up cached copies.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.isCached(name):
+        spark.catalog.uncacheTable(name)
     table = parsed.persist(storage_level) if storage_level is not None else parsed
     table.createOrReplaceTempView(name)
     return table

@@ -40,11 +40,16 @@ from logflow.sources.logs import LINE_SEP
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
+# Files taken per micro-batch unless the caller says otherwise, so that a
+# backlog (a first start over a full archive) is worked off in bounded
+# batches instead of one enormous one.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
 
 def stream_log_lines(
     spark: SparkSession,
     pattern: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     line_sep: str = LINE_SEP,
 ) -> DataFrame:
     """A streaming DataFrame of the lines of new files matching ``pattern``."""
@@ -68,7 +73,7 @@ def start_interaction_export_stream(
     checkpoint_dir: str,
     options: ExportOptions = DEFAULT_OPTIONS,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Append the export's CSV lines for every newly arrived log file."""
@@ -93,7 +98,7 @@ def start_click_report_stream(
     output_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     view_name: str = "logs_stream",
     query_name: str | None = None,
 ) -> StreamingQuery:
@@ -124,7 +129,7 @@ def start_status_counts_stream(
     output_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Keep requests per method and status up to date as log files arrive."""
