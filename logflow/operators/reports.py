@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logflow.functions.logtime import log_time_utc
+from logflow.functions.subscriber import MISSING, resolve_mobile_number
+from logflow.operators.identity import CLICK_MARKER, is_click, loose_identity
+
 STATUS_COLUMNS = ("verb", "response_code", "requests")
 
 
@@ -49,3 +53,34 @@ def preview_rows(df: DataFrame, n: int = 1, repeatable: bool = False) -> DataFra
     if repeatable:
         return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)
     return df.limit(n)
+
+
+SUBSCRIBER_CLICK_COLUMNS = ("mobile_number", "clicks", "first_click", "last_click")
+
+
+def subscriber_click_summary(
+    df: DataFrame, marker: str = CLICK_MARKER, missing: str = MISSING
+) -> DataFrame:
+    """Ad clicks per subscriber: how many, and the first and last click time (UTC).
+
+    Over parsed logs: identified requests (loose rule) whose target is a
+    click, grouped by the resolved subscriber number (a null number is its own
+    group). Times are compared as UTC timestamps and printed after the
+    aggregate, so the aggregate stays hash-based and map-side combined: a
+    subscriber with a large share of all clicks (a monitoring handset) costs
+    one row per map task on the wire. Unreadable times are left out of first
+    and last but the click is counted.
+    """
+    clicks = df.where(loose_identity(missing=missing) & is_click("url", marker)).select(
+        resolve_mobile_number("msisdn", "xcall", missing).alias("mobile_number"),
+        log_time_utc("date_time").alias("ts"),
+    )
+    summary = clicks.groupBy("mobile_number").agg(
+        F.count(F.lit(1)).alias("clicks"), F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
+    return summary.select(
+        "mobile_number",
+        "clicks",
+        F.col("first").cast("string").alias("first_click"),
+        F.col("last").cast("string").alias("last_click"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logflow.operators.interactions import click_interactions
 from logflow.operators.parsing import parse_access_lines
+from logflow.operators.reports import subscriber_click_summary as clicks_per_subscriber
 from logflow.operators.reports import verb_status_report as status_counts_by_verb
 from logflow.plans import sql_reports
 from logflow.plans.export import DEFAULT_OPTIONS, ExportOptions, export_branch, export_interactions
@@ -34,6 +35,11 @@ def identified_clicks(spark: SparkSession, logs: Logs) -> DataFrame:
     return click_interactions(parsed_logs(spark, logs))
 
 
+def subscriber_click_summary(spark: SparkSession, logs: Logs) -> DataFrame:
+    """Ad clicks per identified subscriber, with first and last click time (UTC)."""
+    return clicks_per_subscriber(parsed_logs(spark, logs))
+
+
 def verb_status_report(spark: SparkSession, logs: Logs) -> DataFrame:
     """Requests per method and status over the logs, in method order."""
     return status_counts_by_verb(parsed_logs(spark, logs))

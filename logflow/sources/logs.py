@@ -62,7 +62,10 @@ def read_log_tree(
     if name_pattern:
         reader = reader.option("pathGlobFilter", name_pattern)
     df = reader.text(folder)
-    if not df.inputFiles():
+    # A scan with data has input partitions (known from planning, no job).
+    # Only when there are none is the file list itself fetched, to tell a
+    # folder of empty files (a valid, empty input) from one with no match.
+    if df.rdd.getNumPartitions() == 0 and not df.inputFiles():
         what = f"files named {name_pattern}" if name_pattern else "files"
         raise FileNotFoundError(f"no {what} under {folder}")
     return df

@@ -121,3 +121,30 @@ def test_click_interactions_plan_is_one_stage(spark, workdir):
     plan = plan_text(df)
     assert "Exchange" not in plan
     assert not runs_python_per_row(df)
+
+
+def test_subscriber_click_summary_matches_brute_force(spark, workdir):
+    from logflow.operators.reports import subscriber_click_summary
+
+    # Made-up extra lines: a second click by the first subscriber, one with an
+    # unreadable time, and one with a null-looking fallback number.
+    extra = [
+        '192.0.2.9 - - [16/Nov/2015:08:00:00 +0100] "GET /ads/ck.php?b=2 HTTP/1.1" 302 0 "-" "ua" "005500000001" "-"',
+        '192.0.2.9 - - [5/Nov/2015:08:00:00 +0100] "GET /ads/ck.php?b=3 HTTP/1.1" 302 0 "-" "ua" "005500000001" "-"',
+        '192.0.2.9 - - [16/Nov/2015:08:00:00 +0100] "GET /ads/ck.php HTTP/1.1" 302 0 "-" "ua" "-" "009900000009"',
+    ]
+    path = write_lines(f"{workdir}/access.log-1", GOLDEN_LOG + extra)
+    parsed = parse_access_lines(read_log_lines(spark, path))
+    got = sorted(tuple(r) for r in subscriber_click_summary(parsed).collect())
+
+    rows = click_interactions(parsed).select("mobile_number", "event_time").collect()
+    brute: dict = {}
+    for r in rows:
+        n, first, last = brute.get(r.mobile_number, (0, None, None))
+        t = r.event_time
+        first = t if first is None or (t is not None and t < first) else first
+        last = t if last is None or (t is not None and t > last) else last
+        brute[r.mobile_number] = (n + 1, first, last)
+    want = sorted((k, *v) for k, v in brute.items())
+    assert got == want
+    assert ("005500000001", 3, "2015-11-15 15:05:09", "2015-11-16 07:00:00") in got

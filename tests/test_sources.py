@@ -79,6 +79,9 @@ def test_archive_empty_folder_is_an_error(spark, workdir):
         read_archive_day(spark, workdir, "2015-11-15", "h").count()
     with pytest.raises(FileNotFoundError):
         read_rotated_logs(spark, f"{workdir}/2015/11/17")
+    # A folder holding only empty files is an empty input, not an error.
+    write_lines(f"{workdir}/2015/11/18/access/h1/access.log-empty", [])
+    assert read_archive_day(spark, workdir, "2015-11-18", "h1").count() == 0
 
 
 def test_rotated_logs_of_the_archive(spark, workdir):
