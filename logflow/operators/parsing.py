@@ -14,12 +14,12 @@ Both patterns use Java regex with UNIX_LINES (``(?d)``), so only a line feed
 ends a line for ``.`` and ``$``: a stray CR or Unicode line separator inside a
 user agent is ordinary text, as it is in the written file.
 
-Parsing runs the line pattern twice per line: once to keep matching lines and
-once in a ``regexp_replace`` that writes all groups into one text joined by a
-separator, which ``split`` then cuts apart. That is about four times faster
-than one ``regexp_extract`` per field. A line that already holds the separator
-character falls back to per-group extraction, so the result is exact for any
-input.
+Parsing runs the line pattern once per line: a ``regexp_replace`` writes all
+groups into one text joined by a separator, which ``split`` then cuts apart;
+the text comes back unchanged exactly when the line does not fit. That is
+about eight times cheaper than one ``regexp_extract`` per field. A line that
+already holds the separator character falls back to per-group extraction, so
+the result is exact for any input. The request is split the same way.
 """
 
 from __future__ import annotations
@@ -106,15 +106,6 @@ def fits_layout(value: Column | str = "value", layout: LineLayout = COMBINED_WIT
     return F.coalesce(_col(value).rlike(layout.java_line_pattern), F.lit(False))
 
 
-def _groups_array(v: Column, layout: LineLayout) -> Column:
-    pattern = layout.java_line_pattern
-    n = len(layout.groups)
-    joined = F.regexp_replace(v, pattern, _SEP.join(f"${i}" for i in range(1, n + 1)))
-    fast = F.split(joined, _SEP, -1)
-    exact = F.array(*[F.regexp_extract(v, pattern, i) for i in range(1, n + 1)])
-    return F.when(v.contains(_SEP), exact).otherwise(fast)
-
-
 def parse_access_lines(
     df: DataFrame,
     value: str = "value",
@@ -126,24 +117,53 @@ def parse_access_lines(
     ``keep`` names input columns to carry along in front of the parsed ones
     (for example a file path or line number).
     """
+    pattern = layout.java_line_pattern
+    n = len(layout.groups)
     v = F.col(value)
-    groups = _groups_array(v, layout).alias("_g")
-    staged = df.where(fits_layout(v, layout)).select(*keep, groups)
-    fields = {name: F.col("_g")[i] for i, name in enumerate(layout.groups)}
+    # One regex pass per line: regexp_replace writes every group into one
+    # text joined by the separator, and returns the line unchanged when the
+    # pattern does not match, so "changed" means "fits". A line that already
+    # holds the separator (or a line feed) is tested and cut the exact way.
+    joined = F.regexp_replace(v, pattern, _SEP.join(f"${i}" for i in range(1, n + 1)))
+    step1 = df.select(*keep, v.alias("_v"), joined.alias("_j"))
+    odd = F.col("_v").contains(_SEP) | F.col("_v").contains("\n")
+    exact = F.array(*[F.regexp_extract("_v", pattern, i) for i in range(1, n + 1)])
+    groups = (
+        F.when(odd, F.when(F.col("_v").rlike(pattern), exact))
+        .when(F.col("_j") != F.col("_v"), F.split("_j", _SEP, -1))
+    )
+    # Each step is its own projection; Catalyst does not merge projections
+    # when that would evaluate a regex twice.
+    step2 = step1.select(*keep, groups.alias("_g"))
+    g = F.col("_g")
+    fields = {name: g[i] for i, name in enumerate(layout.groups)}
+    carried = []
+    if "request" in fields:
+        # VERB and target hold no space, so "$1 $2" is unambiguous; the text
+        # is unchanged exactly when the request does not fit.
+        rp = layout.java_request_pattern
+        step2 = step2.select(*keep, "_g", F.regexp_replace(fields["request"], rp, "$1 $2").alias("_r"))
+        carried = ["_r"]
     out: list[Column] = []
     for name in layout.groups:
         if name == "request":
-            req = fields[name]
-            ok = req.rlike(layout.java_request_pattern)
-            out.append(F.when(ok, F.regexp_extract(req, layout.java_request_pattern, 1)).alias("verb"))
-            out.append(F.when(ok, F.regexp_extract(req, layout.java_request_pattern, 2)).alias("url"))
+            ok = F.col("_r") != fields["request"]
+            out.append(F.when(ok, F.substring_index("_r", " ", 1)).alias("verb"))
+            out.append(F.when(ok, F.substring_index("_r", " ", -1)).alias("url"))
         else:
             out.append(fields[name].alias(name))
-    # The fields leave through a one-row inline: a filter on them (identity
-    # rule, click test) then stays above this step. Through a plain projection
-    # Catalyst would push it down by copying the whole split expression into
-    # the filter, running the line pattern again for every field it tests.
-    return staged.select(*keep, F.inline(F.array(F.struct(*out))))
+    # The fields leave through an inline of zero rows (no fit) or one row:
+    # a filter on them (identity rule, click test) then stays above this
+    # step. Through a plain projection Catalyst would push it down by copying
+    # the split expression into the filter, running the regex again.
+    rows = F.when(g.isNull(), F.array().cast(f"array<{_struct_ddl(layout)}>")).otherwise(
+        F.array(F.struct(*out))
+    )
+    return step2.select(*keep, *carried, "_g", F.inline(rows)).drop("_g", *carried)
+
+
+def _struct_ddl(layout: LineLayout) -> str:
+    return "struct<" + ",".join(f"{c}:string" for c in layout.columns) + ">"
 
 
 def unparsed_lines(
