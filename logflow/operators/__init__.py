@@ -16,6 +16,7 @@ from logflow.operators.interactions import (
     INTERACTION_COLUMNS,
     click_interactions,
     interaction_fields,
+    interaction_values,
     project_interactions,
     tagged_interactions,
     union_clicks_visits,
@@ -59,6 +60,7 @@ __all__ = [
     "identified_strict",
     "identity_disagreement",
     "interaction_fields",
+    "interaction_values",
     "is_click",
     "loose_identity",
     "order_by_verb",

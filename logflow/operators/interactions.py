@@ -21,6 +21,20 @@ INTERACTION_COLUMNS = ("event_time", "mobile_number", "user_agent", "url", "even
 DEFAULT_TAG = "C"
 
 
+def interaction_values(
+    in_pattern: str = LOG_TIME_PATTERN,
+    out_pattern: str = UTC_TIME_PATTERN,
+    missing: str = MISSING,
+):
+    """The first four interaction columns (all but the tag) over a parsed log row."""
+    return [
+        reformat_log_time("date_time", in_pattern, out_pattern).alias("event_time"),
+        resolve_mobile_number("msisdn", "xcall", missing).alias("mobile_number"),
+        F.col("user_agent"),
+        F.col("url"),
+    ]
+
+
 def interaction_fields(
     tag="C",
     in_pattern: str = LOG_TIME_PATTERN,
@@ -32,13 +46,7 @@ def interaction_fields(
     ``tag`` may be a text or a column (to tag rows by branch).
     """
     tag_col = F.lit(tag) if isinstance(tag, str) else tag
-    return [
-        reformat_log_time("date_time", in_pattern, out_pattern).alias("event_time"),
-        resolve_mobile_number("msisdn", "xcall", missing).alias("mobile_number"),
-        F.col("user_agent"),
-        F.col("url"),
-        tag_col.alias("event_tag"),
-    ]
+    return [*interaction_values(in_pattern, out_pattern, missing), tag_col.alias("event_tag")]
 
 
 def project_interactions(
@@ -97,9 +105,8 @@ def tagged_interactions(
     branches = F.when(is_click("url", marker), F.array(F.lit(0), F.lit(1))).otherwise(
         F.array(F.lit(1))
     )
-    fields = interaction_fields(F.lit(None), in_pattern, out_pattern, missing)[:4]
     exploded = df.where(loose_identity(missing=missing)).select(
-        *fields, F.explode(branches).alias("branch")
+        *interaction_values(in_pattern, out_pattern, missing), F.explode(branches).alias("branch")
     )
     tag = F.when(F.col("branch") == 0, F.lit(click_tag)).otherwise(F.lit(visit_tag))
     return exploded.select("branch", *INTERACTION_COLUMNS[:4], tag.alias("event_tag"))
