@@ -176,3 +176,9 @@ def test_no_python_in_encoding_plans(spark):
         *[encode_field("v", CsvDialect(quoting=q)) for q in Quoting], reformat_log_time("v")
     )
     assert not runs_python_per_row(df)
+
+
+def test_other_output_pattern_in_utc_session(spark):
+    df = spark.createDataFrame([("15/Nov/2015:13:05:09 -0200",), ("x",)], "s string")
+    got = [r[0] for r in df.select(reformat_log_time("s", out_pattern="yyyy/MM/dd HH")).collect()]
+    assert got == ["2015/11/15 15", None]

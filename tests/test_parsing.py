@@ -104,3 +104,31 @@ def test_filters_on_parsed_fields_do_not_rerun_the_line_pattern(spark):
     assert filters == []
     assert not runs_python_per_row(parsed)
     assert tuple(parsed.columns) == PARSED_COLUMNS
+
+
+def test_custom_layout_without_subscriber_fields(spark):
+    from logflow.operators.parsing import LineLayout
+
+    combined = LineLayout(
+        line_pattern=r'^(\S+) \S+ \S+ \[([^\]]+)\] "([^"]*)" (\d{3}) (\S+) "([^"]*)" "([^"]*)"$',
+        groups=("remote_addr", "date_time", "request", "response_code", "bytes_sent", "referer", "user_agent"),
+    )
+    lines = [
+        '10.0.0.1 - - [05/Mar/2016:10:00:00 -0300] "GET /a HTTP/1.1" 200 5 "-" "ua"',
+        '10.0.0.2 - - [05/Mar/2016:10:00:01 -0300] "-" 400 0 "-" "ua"',
+        GOLDEN_LOG[0],
+    ]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    parsed = parse_access_lines(df, layout=combined)
+    assert tuple(parsed.columns) == combined.columns
+    assert [tuple(r) for r in parsed.collect()] == [
+        ("10.0.0.1", "05/Mar/2016:10:00:00 -0300", "GET", "/a", "200", "5", "-", "ua"),
+        ("10.0.0.2", "05/Mar/2016:10:00:01 -0300", None, None, "400", "0", "-", "ua"),
+    ]
+
+
+def test_kept_columns_ride_along(spark):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(GOLDEN_LOG)], "n long, value string")
+    parsed = parse_access_lines(df, keep=["n"])
+    assert parsed.columns[0] == "n"
+    assert [r.n for r in parsed.collect()] == list(range(7))

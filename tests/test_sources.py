@@ -112,3 +112,12 @@ def test_line_positions_across_split_plain_files(spark, workdir):
         + [("a/access.log-z.gz", i + 1, v) for i, v in enumerate(big[:5000])]
     )
     assert got == want
+
+
+def test_gzip_log_spread_before_parsing(spark, workdir):
+    from logflow.operators.parsing import parse_access_lines
+
+    path = write_lines(f"{workdir}/access.log-1.gz", GOLDEN_LOG * 50, compressed=True)
+    spread = read_gzip_log(spark, path, partitions=4)
+    assert spread.rdd.getNumPartitions() == 4
+    assert parse_access_lines(spread).count() == 7 * 50
