@@ -62,15 +62,28 @@ def read_log_tree(
     if name_pattern:
         reader = reader.option("pathGlobFilter", name_pattern)
     df = reader.text(folder)
-    # A scan with data has input partitions (known from planning, no job).
-    # Only when there are none is the file list itself fetched, to tell a
-    # folder of empty files (a valid, empty input) from one with no match.
-    if df.rdd.getNumPartitions() == 0 and not df.inputFiles():
+    if _matches_nothing(df):
         what = f"files named {name_pattern}" if name_pattern else "files"
         raise FileNotFoundError(f"no {what} under {folder}")
     return df
 
 
+def _matches_nothing(df: DataFrame) -> bool:
+    """True when a file scan lists no file at all.
+
+    A scan with data has input partitions, known from planning alone. Only
+    when there are none is the file list fetched, to tell a folder of empty
+    files (a valid, empty input) from one without any match. Sessions whose
+    DataFrames have no RDD (Spark Connect) go straight to the file list.
+    """
+    try:
+        if df.rdd.getNumPartitions() > 0:
+            return False
+    except Exception:
+        pass
+    return not df.inputFiles()
+
+
 def rotated_logs_pattern(root: str, name_pattern: str = ROTATED_ACCESS_LOGS) -> str:
     """Glob for files named ``name_pattern`` in every day and host folder of the archive."""
     return f"{root.rstrip('/')}/*/*/*/access/*/{name_pattern}"

@@ -37,6 +37,7 @@ JOBS = {
     "csv_render_rows": (records.csv_render_rows, records.CSV_RENDER_ROWS_EXPECTED_SQL),
     "csv_custom_dialect": (records.csv_custom_dialect, records.CSV_CUSTOM_DIALECT_EXPECTED_SQL),
     "parse_access_lines": (access.parsed_access_lines, access.PARSED_ACCESS_LINES_EXPECTED_SQL),
+    "sql_over_logs": (access.sql_over_logs, access.PARSED_ACCESS_LINES_EXPECTED_SQL),
 }
 
 
