@@ -94,17 +94,22 @@ def export_interactions(
     spark: SparkSession,
     clicks_parsed: DataFrame,
     parts_dir: str,
-    output_dir: str,
+    output_dir: str | None,
     visits_parsed: DataFrame | None = None,
     options: ExportOptions = DEFAULT_OPTIONS,
 ) -> str:
     """Write the export's parts to ``parts_dir`` and its single file to ``output_dir``.
 
-    Returns ``output_dir``, which then holds exactly one data file.
+    Returns ``output_dir``, which then holds exactly one data file. With
+    ``output_dir`` None only the parts are written (clicks under
+    ``branch=0``, visits under ``branch=1``) and ``parts_dir`` is returned:
+    the choice for exports too large to be written by one task.
     """
     sep = options.dialect.line_terminator
     lines = interaction_lines(clicks_parsed, visits_parsed, options)
     write_text_overwrite(lines, parts_dir, sep, partition_by=["branch"])
+    if output_dir is None:
+        return parts_dir
     return consolidate_text(spark, parts_dir, output_dir, order_by="branch", line_sep=sep)
 
 
@@ -112,7 +117,7 @@ def interaction_export(
     spark: SparkSession,
     click_logs: str | Sequence[str] | DataFrame,
     parts_dir: str,
-    output_dir: str,
+    output_dir: str | None,
     visit_logs: str | Sequence[str] | DataFrame | None = None,
     options: ExportOptions = DEFAULT_OPTIONS,
 ) -> str:

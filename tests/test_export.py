@@ -112,3 +112,13 @@ def test_single_file_sinks(spark, workdir):
     empty = spark.createDataFrame([], "value string")
     write_single_file(empty, f"{workdir}/one")
     assert file_lines(f"{workdir}/one") == []
+
+
+def test_parts_only_export(spark, workdir):
+    logs = write_lines(f"{workdir}/in/access.log-1", GOLDEN_LOG)
+    parts = export.interaction_export(spark, logs, f"{workdir}/parts", None)
+    assert parts == f"{workdir}/parts"
+    clicks = collections.Counter(r.value for r in spark.read.text(f"{parts}/branch=0").collect())
+    visits = collections.Counter(r.value for r in spark.read.text(f"{parts}/branch=1").collect())
+    assert clicks == collections.Counter(GOLDEN_EXPORT_CLICKS)
+    assert visits == collections.Counter(GOLDEN_EXPORT_VISITS)
