@@ -6,4 +6,5 @@
 * ``records``: jobs over records another parser already split into fields.
 * ``access``: jobs over stored access-log lines.
 * ``quarantine``: set aside lines that do not fit the layout, with their origin.
+* ``lateness``: lines written after a later request of the same file.
 """

@@ -82,16 +82,20 @@ _GROUPS = (
 )
 
 
-def parsed_lines_sql(lines_sql: str) -> str:
-    """SQL parsing the ``value`` column of ``lines_sql`` into the parsed-log columns."""
+def parsed_lines_sql(lines_sql: str, keep: tuple[str, ...] = ()) -> str:
+    """SQL parsing the ``value`` column of ``lines_sql`` into the parsed-log columns.
+
+    ``keep`` names columns of ``lines_sql`` carried in front of the parsed ones.
+    """
     groups = ", ".join(f"regexp_extract(value, '{_LINE_RE}', {i + 1}) AS {n}" for i, n in enumerate(_GROUPS))
     request_ok = f"regexp_matches(request, '{_REQUEST_RE}')"
+    carried = "".join(f"{k}, " for k in keep)
     return (
-        "SELECT remote_addr, date_time, "
+        f"SELECT {carried}remote_addr, date_time, "
         f"CASE WHEN {request_ok} THEN regexp_extract(request, '{_REQUEST_RE}', 1) END AS verb, "
         f"CASE WHEN {request_ok} THEN regexp_extract(request, '{_REQUEST_RE}', 2) END AS url, "
         "response_code, bytes_sent, referer, user_agent, msisdn, xcall FROM ("
-        f"SELECT {groups} FROM ({lines_sql}) WHERE regexp_matches(value, '{_LINE_RE}'))"
+        f"SELECT {carried}{groups} FROM ({lines_sql}) WHERE regexp_matches(value, '{_LINE_RE}'))"
     )
 
 

@@ -4,12 +4,14 @@ from logflow.sources.logs import (
     LINE_SEP,
     ROTATED_ACCESS_LOGS,
     archive_folder,
+    line_number,
     read_archive_day,
     read_gzip_log,
     read_lines_with_position,
     read_log_lines,
     read_rotated_logs,
     rotated_logs_pattern,
+    scan_ranges,
 )
 from logflow.sources.tables import (
     LOG_RECORD_COLUMNS,
@@ -25,6 +27,7 @@ __all__ = [
     "ROTATED_ACCESS_LOGS",
     "access_line_values",
     "archive_folder",
+    "line_number",
     "log_records",
     "read_archive_day",
     "read_gzip_log",
@@ -33,5 +36,6 @@ __all__ = [
     "read_rotated_logs",
     "read_table",
     "rotated_logs_pattern",
+    "scan_ranges",
     "table_path",
 ]

@@ -138,50 +138,69 @@ def log_lines(spark: SparkSession, logs: str | Sequence[str] | DataFrame) -> Dat
     return logs if isinstance(logs, DataFrame) else read_log_lines(spark, logs)
 
 
-def read_lines_with_position(
-    spark: SparkSession,
-    logs: str | Sequence[str] | DataFrame,
-    root: str | None = None,
-) -> DataFrame:
-    """Lines with the file they come from and their 1-based position in it.
-
-    Columns: ``path`` (relative to ``root`` when given, else the file URI),
-    ``line_no`` and ``value``.
-
-    ``logs`` is paths or globs, or a DataFrame straight from a text read
-    (such as :func:`read_rotated_logs`), whose file metadata is used.
+def scan_ranges(spark: SparkSession, logs: str | Sequence[str] | DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines tagged with the file range that read them, and a table of those ranges.
 
     Spark's text source does not number lines, and a plain file may be split
     into several ranges read by different tasks. Within one task the lines of
     a range come in file order, so a row index taken right at the scan
-    (``monotonically_increasing_id``) numbers the lines of each range. A small
-    aggregate counts the lines of every range; a running sum over the ranges
-    of a file gives each range's first line number. Only that aggregate (one
-    row per file range) is shuffled, never the lines themselves; the join of
-    lines to ranges is left to the planner, which broadcasts the range table
-    at run time when it is small.
+    (``monotonically_increasing_id``) orders the lines of each range. Returns:
+
+    * ``lines``: ``_file``, ``_block`` (start of the range), ``_rid`` (row index,
+      increasing along the range) and ``value``;
+    * ``ranges``: one row per file range with ``_first`` (its first ``_rid``),
+      ``_n`` (its line count) and ``_before`` (lines of the file in earlier
+      ranges). It comes from a small aggregate; the lines are not shuffled.
+
+    ``logs`` is paths or globs, or a DataFrame straight from a text read
+    (such as :func:`read_rotated_logs`), whose file metadata is used.
     """
-    scan = log_lines(spark, logs).select(
+    lines = log_lines(spark, logs).select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
         F.col("value"),
     )
-    ranges = scan.groupBy("_file", "_block").agg(
+    counts = lines.groupBy("_file", "_block").agg(
         F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     per_file = Window.partitionBy("_file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ranges = ranges.select(
-        "_file", "_block", "_first", F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_before")
+    ranges = counts.select(
+        "_file", "_block", "_first", "_n", F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_before")
     )
-    numbered = scan.join(ranges, ["_file", "_block"]).select(
-        relative_path(F.col("_file"), root).alias("path"),
-        (F.col("_before") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
-        F.col("value"),
+    return lines, ranges
+
+
+def line_number(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``lines`` (from :func:`scan_ranges`, possibly filtered) with ``line_no``, 1-based in its file."""
+    joined = lines.join(ranges.select("_file", "_block", "_first", "_before"), ["_file", "_block"])
+    return joined.withColumn(
+        "line_no", F.col("_before") + F.col("_rid") - F.col("_first") + 1
+    ).drop("_first", "_before")
+
+
+def read_lines_with_position(
+    spark: SparkSession,
+    logs: str | Sequence[str] | DataFrame,
+    root: str | None = None,
+) -> DataFrame:
+    """Lines with the file they come from and their 1-based position in it.
+
+    Columns: ``path`` (relative to ``root`` when given, else the file URI),
+    ``line_no`` and ``value``.
+
+    Line numbers come from :func:`scan_ranges`: a running sum over the ranges
+    of a file gives each range's first line number. Only the per-range table
+    is shuffled, never the lines; the join of lines to ranges is left to the
+    planner, which broadcasts the range table at run time when it is small.
+    Filters on ``value`` applied to the result run before that join.
+    """
+    lines, ranges = scan_ranges(spark, logs)
+    return line_number(lines, ranges).select(
+        relative_path(F.col("_file"), root).alias("path"), "line_no", "value"
     )
-    return numbered
 
 
 def relative_path(file_uri, root: str | None):
