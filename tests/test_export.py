@@ -122,3 +122,10 @@ def test_parts_only_export(spark, workdir):
     visits = collections.Counter(r.value for r in spark.read.text(f"{parts}/branch=1").collect())
     assert clicks == collections.Counter(GOLDEN_EXPORT_CLICKS)
     assert visits == collections.Counter(GOLDEN_EXPORT_VISITS)
+
+
+def test_export_with_no_identified_line_gives_one_empty_file(spark, workdir):
+    # Made-up lines without any subscriber number.
+    logs = write_lines(f"{workdir}/in/access.log-1", [GOLDEN_LOG[2], GOLDEN_LOG[7], ""])
+    out = export.interaction_export(spark, logs, f"{workdir}/parts", f"{workdir}/out")
+    assert file_lines(out) == []
