@@ -21,6 +21,11 @@ where it left off without losing or repeating a file.
 ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``, e.g.
 ``{"processingTime": "1 minute"}`` to run continuously or
 ``{"availableNow": True}`` to take what has arrived and stop.
+
+The file source lists every file matching the pattern at each trigger, so
+point it at the folder where new logs land rather than at years of archive;
+``source_options`` passes file-source options such as ``maxFileAge`` or
+``latestFirst`` through.
 """
 
 from __future__ import annotations
@@ -51,11 +56,14 @@ def stream_log_lines(
     pattern: str,
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     line_sep: str = LINE_SEP,
+    source_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of the lines of new files matching ``pattern``."""
     reader = spark.readStream.format("text").option("lineSep", line_sep)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    for key, value in (source_options or {}).items():
+        reader = reader.option(key, value)
     return reader.load(pattern)
 
 
@@ -75,10 +83,12 @@ def start_interaction_export_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     query_name: str | None = None,
+    source_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Append the export's CSV lines for every newly arrived log file."""
     o = options
-    parsed = parse_access_lines(stream_log_lines(spark, pattern, max_files_per_trigger), layout=o.layout)
+    lines_in = stream_log_lines(spark, pattern, max_files_per_trigger, source_options=source_options)
+    parsed = parse_access_lines(lines_in, layout=o.layout)
     rows = tagged_interactions(
         parsed, o.click_tag, o.visit_tag, o.click_marker, o.in_time_pattern, o.out_time_pattern, o.missing
     )
@@ -101,11 +111,11 @@ def start_click_report_stream(
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     view_name: str = "logs_stream",
     query_name: str | None = None,
+    source_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Append the SQL click report's rows for every newly arrived log file."""
-    parse_access_lines(stream_log_lines(spark, pattern, max_files_per_trigger)).createOrReplaceTempView(
-        view_name
-    )
+    lines_in = stream_log_lines(spark, pattern, max_files_per_trigger, source_options=source_options)
+    parse_access_lines(lines_in).createOrReplaceTempView(view_name)
     register_format_log_time(spark)
     report = spark.sql(CLICK_REPORT_SQL.replace("FROM logs", f"FROM {view_name}"))
     writer = (
@@ -131,9 +141,16 @@ def start_status_counts_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     query_name: str | None = None,
+    source_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Keep requests per method and status up to date as log files arrive."""
-    parsed = parse_access_lines(stream_log_lines(spark, pattern, max_files_per_trigger))
+    """Keep requests per method and status up to date as log files arrive.
+
+    The output folder is a change log: one folder per micro-batch with the
+    groups that batch changed. It grows by at most one row per group and
+    batch; :func:`read_status_counts` folds it into the current table.
+    """
+    lines_in = stream_log_lines(spark, pattern, max_files_per_trigger, source_options=source_options)
+    parsed = parse_access_lines(lines_in)
     counts = count_by_verb_status(parsed)
     writer = (
         counts.writeStream.outputMode("update")
