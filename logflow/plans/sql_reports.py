@@ -61,6 +61,14 @@ def register_logs(
     return table
 
 
+def release_logs(spark: SparkSession, name: str = LOGS_TABLE) -> None:
+    """Drop the kept rows and the view of a logs table registered earlier."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.isCached(name):
+            spark.catalog.uncacheTable(name)
+        spark.catalog.dropTempView(name)
+
+
 def register_parsed_logs(
     spark: SparkSession,
     lines: DataFrame,

@@ -39,6 +39,16 @@ def test_click_report_sql_over_gzip(spark, workdir):
     assert spark.sql("SELECT count(*) FROM logs").first()[0] == 7
 
 
+def test_release_logs_drops_table_and_kept_rows(spark, workdir):
+    from logflow.plans.sql_reports import release_logs
+
+    path = write_lines(f"{workdir}/access.log-1", GOLDEN_LOG)
+    logs.status_report_gzip(spark, path).collect()
+    assert spark.catalog.isCached("logs")
+    release_logs(spark)
+    assert not spark.catalog.tableExists("logs")
+
+
 def test_sql_and_dataframe_reports_agree(spark, workdir):
     path = write_lines(f"{workdir}/access.log-1", GOLDEN_LOG)
     sql_rows = logs.status_report_gzip(spark, path).collect()
