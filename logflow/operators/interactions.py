@@ -105,8 +105,11 @@ def tagged_interactions(
     branches = F.when(is_click("url", marker), F.array(F.lit(0), F.lit(1))).otherwise(
         F.array(F.lit(1))
     )
-    exploded = df.where(loose_identity(missing=missing)).select(
-        *interaction_values(in_pattern, out_pattern, missing), F.explode(branches).alias("branch")
+    # Values are computed in their own step before the explode: in the same
+    # select Spark would evaluate them after it, once per branch.
+    valued = df.where(loose_identity(missing=missing)).select(
+        *interaction_values(in_pattern, out_pattern, missing), branches.alias("_branches")
     )
+    exploded = valued.select(*INTERACTION_COLUMNS[:4], F.explode("_branches").alias("branch"))
     tag = F.when(F.col("branch") == 0, F.lit(click_tag)).otherwise(F.lit(visit_tag))
     return exploded.select("branch", *INTERACTION_COLUMNS[:4], tag.alias("event_tag"))
