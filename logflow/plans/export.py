@@ -41,7 +41,7 @@ from logflow.operators.interactions import (
 )
 from logflow.operators.parsing import COMBINED_WITH_SUBSCRIBER, LineLayout, parse_access_lines
 from logflow.sinks.text import consolidate_text, write_text_overwrite
-from logflow.sources.logs import log_lines
+from logflow.sources.logs import log_lines, spread_narrow
 
 CLICK_BRANCH = 0
 VISIT_BRANCH = 1
@@ -132,8 +132,8 @@ def interaction_export(
         and not isinstance(click_logs, DataFrame)
         and _as_list(visit_logs) == _as_list(click_logs)
     )
-    clicks = parse_access_lines(log_lines(spark, click_logs), layout=options.layout)
-    visits = None if same else parse_access_lines(log_lines(spark, visit_logs), layout=options.layout)
+    clicks = parse_access_lines(spread_narrow(log_lines(spark, click_logs)), layout=options.layout)
+    visits = None if same else parse_access_lines(spread_narrow(log_lines(spark, visit_logs)), layout=options.layout)
     return export_interactions(spark, clicks, parts_dir, output_dir, visits, options)
 
 

@@ -19,15 +19,20 @@ from logflow.operators.reports import subscriber_click_summary as clicks_per_sub
 from logflow.operators.reports import verb_status_report as status_counts_by_verb
 from logflow.plans import sql_reports
 from logflow.plans.export import DEFAULT_OPTIONS, ExportOptions, export_branch, export_interactions
-from logflow.sources.logs import log_lines, read_archive_day, read_gzip_log
+from logflow.sources.logs import log_lines, read_archive_day, read_gzip_log, spread_narrow
 
 
 Logs = str | Sequence[str] | DataFrame
 
 
 def parsed_logs(spark: SparkSession, logs: Logs) -> DataFrame:
-    """Parsed rows of ``logs`` (paths or globs, or a DataFrame of lines)."""
-    return parse_access_lines(log_lines(spark, logs))
+    """Parsed rows of ``logs`` (paths or globs, or a DataFrame of lines).
+
+    Parsing costs more than reading, so an input read by fewer tasks than the
+    cluster has cores (a few large gzip files) is spread first; a wide input
+    is parsed where it was read.
+    """
+    return parse_access_lines(spread_narrow(log_lines(spark, logs)))
 
 
 def identified_clicks(spark: SparkSession, logs: Logs) -> DataFrame:
@@ -60,23 +65,27 @@ def visit_export(
 
 
 def click_report_gzip(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """The SQL click report over one gzip log, parsed rows kept on disk as ``logs``."""
-    return sql_reports.click_report_sql(spark, read_gzip_log(spark, path, partitions))
+    """The SQL click report over one gzip log, parsed rows kept on disk as ``logs``.
+
+    The file is read by one task and its lines spread over ``partitions``
+    (default: the cluster's parallelism) for parsing.
+    """
+    return sql_reports.click_report_sql(spark, spread_narrow(read_gzip_log(spark, path), partitions))
 
 
 def status_report_gzip(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """The SQL status report over one gzip log, in method order."""
-    return sql_reports.status_report_sql(spark, read_gzip_log(spark, path, partitions))
+    """The SQL status report over one gzip log, in method order (lines spread as above)."""
+    return sql_reports.status_report_sql(spark, spread_narrow(read_gzip_log(spark, path), partitions))
 
 
 def click_report_archive(spark: SparkSession, root: str, day: dt.date | str, host: str) -> DataFrame:
     """The SQL click report over every file one host wrote for one day."""
-    return sql_reports.click_report_sql(spark, read_archive_day(spark, root, day, host))
+    return sql_reports.click_report_sql(spark, spread_narrow(read_archive_day(spark, root, day, host)))
 
 
 def archive_status_report(spark: SparkSession, root: str, day: dt.date | str, host: str) -> DataFrame:
     """Requests per method and status for one host and day, in method order."""
-    return status_counts_by_verb(parse_access_lines(read_archive_day(spark, root, day, host)))
+    return status_counts_by_verb(parsed_logs(spark, read_archive_day(spark, root, day, host)))
 
 
 def archive_day_export(
@@ -88,5 +97,5 @@ def archive_day_export(
     options: ExportOptions = DEFAULT_OPTIONS,
 ) -> str:
     """The click and visit export over every file of one day, all hosts together."""
-    parsed = parse_access_lines(read_archive_day(spark, root, day), layout=options.layout)
+    parsed = parse_access_lines(spread_narrow(read_archive_day(spark, root, day)), layout=options.layout)
     return export_interactions(spark, parsed, parts_dir, output_dir, None, options)
