@@ -12,13 +12,17 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logflow.functions.csv import EXPORT_DIALECT, Quoting
+from logflow.operators.csv_encoding import render_csv_rows
 from logflow.operators.interactions import click_interactions
 from logflow.operators.parsing import parse_access_lines
 from logflow.operators.reports import subscriber_click_summary as clicks_per_subscriber
 from logflow.operators.reports import verb_status_report as status_counts_by_verb
 from logflow.plans import sql_reports
 from logflow.plans.export import DEFAULT_OPTIONS, ExportOptions, export_branch, export_interactions
+from logflow.sinks.text import write_text_overwrite
 from logflow.sources.logs import log_lines, read_archive_day, read_gzip_log, spread_narrow
 
 
@@ -99,3 +103,18 @@ def archive_day_export(
     """The click and visit export over every file of one day, all hosts together."""
     parsed = parse_access_lines(spread_narrow(read_archive_day(spark, root, day)), layout=options.layout)
     return export_interactions(spark, parsed, parts_dir, output_dir, None, options)
+
+
+def write_status_csv(counts: DataFrame, output_dir: str) -> str:
+    """Write per-method, per-status counts as one CSV file in method order, numbers bare.
+
+    The counts are an aggregate (one row per method and status), so they are
+    gathered into one partition, sorted there and written as a single file.
+    """
+    ordered = counts.repartition(1).sortWithinPartitions(
+        F.col("verb").asc_nulls_first(), F.col("response_code").asc_nulls_first()
+    )
+    lines = render_csv_rows(
+        ordered, ["verb", "response_code", "requests"], EXPORT_DIALECT.with_quoting(Quoting.NONNUMERIC)
+    )
+    return write_text_overwrite(lines, output_dir)

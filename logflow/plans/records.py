@@ -26,7 +26,7 @@ from logflow.functions.subscriber import resolve_mobile_number as number_of
 from logflow.operators import identity, interactions, reports
 from logflow.operators.csv_encoding import encode_fields, render_csv_rows
 from logflow.plans.sql_reports import click_report, register_logs
-from logflow.sinks.text import write_text_overwrite
+from logflow.plans.logs import write_status_csv
 from logflow.sources.tables import LOG_RECORD_COLUMNS, log_records
 
 # Fields encoded by the CSV field jobs, after record_id.
@@ -315,14 +315,5 @@ CSV_CUSTOM_DIALECT_EXPECTED_SQL = _row_sql("'", ";")
 
 
 def status_report_csv(spark: SparkSession, tables_dir: str, output_dir: str) -> str:
-    """The per-method, per-status counts as one CSV file in method order, numbers bare.
-
-    The counts are an aggregate (one row per method and status), so they are
-    gathered into one partition, sorted there and written as a single file.
-    """
-    counts = reports.count_by_verb_status(log_records(spark, tables_dir))
-    ordered = counts.repartition(1).sortWithinPartitions(
-        F.col("verb").asc_nulls_first(), F.col("response_code").asc_nulls_first()
-    )
-    lines = render_csv_rows(ordered, ["verb", "response_code", "requests"], EXPORT_DIALECT.with_quoting(Quoting.NONNUMERIC))
-    return write_text_overwrite(lines, output_dir)
+    """The per-method, per-status counts as one CSV file in method order, numbers bare."""
+    return write_status_csv(reports.count_by_verb_status(log_records(spark, tables_dir)), output_dir)
