@@ -14,6 +14,7 @@ Packages:
 * ``logflow.sinks``: text folders and single-file delivery.
 * ``logflow.plans``: the end-to-end batch jobs.
 * ``logflow.streaming``: the same jobs kept current as log files arrive.
+* ``logflow.cli``: the jobs from the command line (``python -m logflow``).
 """
 
 __version__ = "0.1.0"
