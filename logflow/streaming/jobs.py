@@ -13,10 +13,13 @@ where it left off without losing or repeating a file.
   streaming view of the parsed lines and appends the rows to a Parquet folder.
 * :func:`start_status_counts_stream` keeps running counts per method and
   status in the state store. Each micro-batch writes the groups it changed
-  into its own folder ``batch_id=<n>``; a replayed batch rewrites the same
-  folder with the same rows, so counts never double across restarts.
-  :func:`read_status_counts` gives the current table: per group, the row of
-  the latest batch. The state holds one row per (method, status).
+  into ``changes/batch_id=<n>``, and every ``snapshot_every`` batches the
+  whole current table into ``snapshots/batch_id=<n>`` (folded from the
+  previous snapshot and the changes since, so each snapshot reads a bounded
+  amount). A replayed batch rewrites the same folders with the same rows, so
+  counts never double across restarts. :func:`read_status_counts` folds the
+  latest snapshot and the changes after it. The state holds one row per
+  (method, status).
 
 ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``, e.g.
 ``{"processingTime": "1 minute"}`` to run continuously or
@@ -30,6 +33,7 @@ point it at the folder where new logs land rather than at years of archive;
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -126,9 +130,46 @@ def start_click_report_stream(
     return _start(writer, trigger, query_name, output_dir)
 
 
-def _write_changed_counts(output_dir: str):
+# Micro-batches between two full snapshots of the status counts.
+DEFAULT_SNAPSHOT_EVERY = 50
+
+
+def _latest_snapshot(spark: SparkSession, output_dir: str, before: int | None = None) -> int | None:
+    try:
+        snapshots = spark.read.parquet(f"{output_dir}/snapshots").select("batch_id")
+    except AnalysisException:
+        return None
+    if before is not None:
+        snapshots = snapshots.where(F.col("batch_id") < before)
+    return snapshots.agg(F.max("batch_id")).first()[0]
+
+
+def _fold_counts(spark: SparkSession, output_dir: str, upto: int | None = None) -> DataFrame:
+    """Counts as of batch ``upto`` (default: the latest): a snapshot plus later changes."""
+    out = output_dir.rstrip("/")
+    changes = spark.read.parquet(f"{out}/changes")
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    base_id = _latest_snapshot(spark, out, before=upto)
+    if base_id is not None:
+        base = spark.read.parquet(f"{out}/snapshots/batch_id={base_id}").withColumn(
+            "batch_id", F.lit(base_id)
+        )
+        changes = base.unionByName(changes.where(F.col("batch_id") > base_id))
+    return changes.groupBy("verb", "response_code").agg(
+        F.max_by("requests", "batch_id").alias("requests")
+    )
+
+
+def _write_changed_counts(output_dir: str, snapshot_every: int | None):
+    out = output_dir.rstrip("/")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        if snapshot_every and batch_id % snapshot_every == 0:
+            _fold_counts(batch.sparkSession, out, upto=batch_id).write.mode("overwrite").parquet(
+                f"{out}/snapshots/batch_id={batch_id}"
+            )
 
     return write
 
@@ -142,12 +183,13 @@ def start_status_counts_stream(
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     query_name: str | None = None,
     source_options: dict[str, str] | None = None,
+    snapshot_every: int | None = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep requests per method and status up to date as log files arrive.
 
-    The output folder is a change log: one folder per micro-batch with the
-    groups that batch changed. It grows by at most one row per group and
-    batch; :func:`read_status_counts` folds it into the current table.
+    The output folder holds a change log (one folder per micro-batch with the
+    groups that batch changed) and periodic full snapshots;
+    :func:`read_status_counts` folds them into the current table.
     """
     lines_in = stream_log_lines(spark, pattern, max_files_per_trigger, source_options=source_options)
     parsed = parse_access_lines(lines_in)
@@ -155,14 +197,11 @@ def start_status_counts_stream(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_write_changed_counts(output_dir))
+        .foreachBatch(_write_changed_counts(output_dir, snapshot_every))
     )
     return _start(writer, trigger, query_name)
 
 
 def read_status_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current counts: for each (verb, response_code), its latest batch's row."""
-    changes = spark.read.parquet(output_dir)
-    return changes.groupBy("verb", "response_code").agg(
-        F.max_by("requests", "batch_id").alias("requests")
-    )
+    """The current counts: the latest snapshot overlaid with the changes after it."""
+    return _fold_counts(spark, output_dir)

@@ -105,7 +105,10 @@ def test_streams_survive_restarts_without_doubling(spark, workdir):
         for q in (
             start_interaction_export_stream(spark, pattern, out["export"], ckpt["export"], trigger={"availableNow": True}),
             start_click_report_stream(spark, pattern, out["clicks"], ckpt["clicks"], trigger={"availableNow": True}),
-            start_status_counts_stream(spark, pattern, out["status"], ckpt["status"], trigger={"availableNow": True}),
+            start_status_counts_stream(
+                spark, pattern, out["status"], ckpt["status"], trigger={"availableNow": True},
+                max_files_per_trigger=1, snapshot_every=2,
+            ),
         ):
             q.awaitTermination()
             assert q.exception() is None
@@ -122,6 +125,11 @@ def test_streams_survive_restarts_without_doubling(spark, workdir):
     assert spark.read.parquet(out["clicks"]).count() == 2 * 3
     counts = sorted(tuple(r) for r in read_status_counts(spark, out["status"]).collect())
     assert counts == [(v, s, n * 3) for v, s, n in GOLDEN_STATUS]
+    # One file per micro-batch: batches 0, 1, 2; a snapshot at 0 and 2.
+    snapshots = sorted(r.batch_id for r in spark.read.parquet(out["status"] + "/snapshots").select("batch_id").distinct().collect())
+    assert snapshots == [0, 2]
+    as_of_snapshot = sorted(tuple(r) for r in spark.read.parquet(out["status"] + "/snapshots/batch_id=2").collect())
+    assert as_of_snapshot == counts
 
 
 def test_click_interactions_plan_is_one_stage(spark, workdir):
