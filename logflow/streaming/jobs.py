@@ -166,7 +166,7 @@ def _write_changed_counts(output_dir: str, snapshot_every: int | None):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
-        if snapshot_every and batch_id % snapshot_every == 0:
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
             _fold_counts(batch.sparkSession, out, upto=batch_id).write.mode("overwrite").parquet(
                 f"{out}/snapshots/batch_id={batch_id}"
             )

@@ -125,9 +125,9 @@ def test_streams_survive_restarts_without_doubling(spark, workdir):
     assert spark.read.parquet(out["clicks"]).count() == 2 * 3
     counts = sorted(tuple(r) for r in read_status_counts(spark, out["status"]).collect())
     assert counts == [(v, s, n * 3) for v, s, n in GOLDEN_STATUS]
-    # One file per micro-batch: batches 0, 1, 2; a snapshot at 0 and 2.
+    # One file per micro-batch: batches 0, 1, 2; a snapshot every 2 batches.
     snapshots = sorted(r.batch_id for r in spark.read.parquet(out["status"] + "/snapshots").select("batch_id").distinct().collect())
-    assert snapshots == [0, 2]
+    assert snapshots == [2]
     as_of_snapshot = sorted(tuple(r) for r in spark.read.parquet(out["status"] + "/snapshots/batch_id=2").collect())
     assert as_of_snapshot == counts
 
