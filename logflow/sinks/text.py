@@ -61,8 +61,6 @@ def write_single_file(
     one = df.coalesce(1)
     if order_by is not None and order_by in df.columns:
         one = one.sortWithinPartitions(order_by).drop(order_by)
-    elif order_by is not None:
-        one = one.select(*[c for c in df.columns if c != order_by])
     return write_text_overwrite(one, path, line_sep, compression=compression)
 
 
