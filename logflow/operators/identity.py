@@ -25,26 +25,41 @@ from logflow.functions.subscriber import MISSING, has_number
 CLICK_MARKER = "ck.php"
 
 
-def loose_identity(msisdn="msisdn", xcall="xcall", verb="verb", missing: str = MISSING) -> Column:
-    v = F.col(verb) if isinstance(verb, str) else verb
-    return has_number(msisdn, missing) | (has_number(xcall, missing) & v.isNotNull())
+ColumnOrName = Column | str
 
 
-def strict_identity(msisdn="msisdn", xcall="xcall", verb="verb", missing: str = MISSING) -> Column:
-    m = F.col(msisdn) if isinstance(msisdn, str) else msisdn
-    x = F.col(xcall) if isinstance(xcall, str) else xcall
-    v = F.col(verb) if isinstance(verb, str) else verb
-    return ((m != F.lit(missing)) | (x != F.lit(missing))) & v.isNotNull()
+def _col(c: ColumnOrName) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-def is_click(url="url", marker: str = CLICK_MARKER) -> Column:
+def loose_identity(
+    msisdn: ColumnOrName = "msisdn",
+    xcall: ColumnOrName = "xcall",
+    verb: ColumnOrName = "verb",
+    missing: str = MISSING,
+) -> Column:
+    """The export job's rule; never null."""
+    return has_number(msisdn, missing) | (has_number(xcall, missing) & _col(verb).isNotNull())
+
+
+def strict_identity(
+    msisdn: ColumnOrName = "msisdn",
+    xcall: ColumnOrName = "xcall",
+    verb: ColumnOrName = "verb",
+    missing: str = MISSING,
+) -> Column:
+    """The SQL report's rule; null (unknown) when a compared number is null."""
+    m, x = _col(msisdn), _col(xcall)
+    return ((m != F.lit(missing)) | (x != F.lit(missing))) & _col(verb).isNotNull()
+
+
+def is_click(url: ColumnOrName = "url", marker: str = CLICK_MARKER) -> Column:
     """Literal substring test; a null target gives null, which no filter keeps.
 
     Left as a plain ``contains`` so that a filter on a Parquet table is pushed
     down to the scan.
     """
-    u = F.col(url) if isinstance(url, str) else url
-    return u.contains(marker)
+    return _col(url).contains(marker)
 
 
 def identified_loose(df: DataFrame, missing: str = MISSING) -> DataFrame:
