@@ -51,3 +51,54 @@ def test_line_numbers_survive_task_retries(workdir):
     assert got == want
     # The made-up failures did happen, and their tasks were retried.
     assert sorted(n for n in os.listdir(workdir) if n.startswith("failed-")) == ["failed-0", "failed-2"]
+
+
+LATE_SCRIPT = textwrap.dedent(
+    """
+    import json, sys
+    from pyspark import TaskContext
+    from pyspark.sql import SparkSession, functions as F
+    from logflow.plans.lateness import late_lines
+    from logflow.sources import read_log_lines
+
+    folder = sys.argv[1]
+    spark = (SparkSession.builder.master("local[2,3]").config("spark.ui.enabled", "false")
+             .config("spark.sql.files.maxPartitionBytes", "16384").getOrCreate())
+    spark.sparkContext.setLogLevel("OFF")
+
+    @F.udf("boolean")
+    def fails_first_try(v):
+        ctx = TaskContext.get()
+        if ctx.attemptNumber() == 0 and ctx.partitionId() == 1:
+            open(f"{folder}/failed-{ctx.stageId()}", "w").close()
+            raise RuntimeError("made-up task failure for the test")
+        return True
+
+    lines = read_log_lines(spark, folder + "/access.log-*").where(fails_first_try("value"))
+    rows = late_lines(spark, lines, root=folder).collect()
+    print(json.dumps(sorted([r.path, r.line_no, r.seconds_late] for r in rows)))
+    """
+)
+
+
+def test_late_lines_survive_task_retries(workdir):
+    import datetime as dt
+
+    start = dt.datetime(2016, 3, 5, 10, 0, 0)
+    times = [start + dt.timedelta(seconds=i if i % 7 else i - 600) for i in range(1500)]
+    # Made-up request lines; only the time matters here.
+    values = [f'10.0.0.1 - - [{t:%d/%b/%Y:%H:%M:%S} +0000] "GET /x HTTP/1.1" 200 5 "-" "ua" "1" "-"' for t in times]
+    write_lines(f"{workdir}/access.log-1", values)
+    env = dict(os.environ, PYTHONPATH=os.getcwd() + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run(
+        [sys.executable, "-c", LATE_SCRIPT, workdir], capture_output=True, text=True, timeout=600, env=env
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    got = json.loads(done.stdout.strip().splitlines()[-1])
+    want, latest = [], None
+    for i, t in enumerate(times, start=1):
+        if latest is not None and t < latest:
+            want.append(["access.log-1", i, int((latest - t).total_seconds())])
+        latest = t if latest is None or t > latest else latest
+    assert got == sorted(want) and want
+    assert any(n.startswith("failed-") for n in os.listdir(workdir))
