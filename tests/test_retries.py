@@ -1,14 +1,20 @@
-"""A failed and retried scan task must number lines exactly as the first try would."""
+"""Failed and retried tasks must give exactly the rows a clean run gives.
+
+Each check runs in its own Spark process that allows task retries and makes
+some first attempts fail on purpose.
+"""
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
 import json
 import os
 import subprocess
 import sys
 import textwrap
 
-from tests.conftest import write_lines
+from tests.conftest import GOLDEN_EXPORT_CLICKS, GOLDEN_EXPORT_VISITS, GOLDEN_LOG, write_lines
 
 SCRIPT = textwrap.dedent(
     """
@@ -82,8 +88,6 @@ LATE_SCRIPT = textwrap.dedent(
 
 
 def test_late_lines_survive_task_retries(workdir):
-    import datetime as dt
-
     start = dt.datetime(2016, 3, 5, 10, 0, 0)
     times = [start + dt.timedelta(seconds=i if i % 7 else i - 600) for i in range(1500)]
     # Made-up request lines; only the time matters here.
@@ -102,3 +106,47 @@ def test_late_lines_survive_task_retries(workdir):
         latest = t if latest is None or t > latest else latest
     assert got == sorted(want) and want
     assert any(n.startswith("failed-") for n in os.listdir(workdir))
+
+
+EXPORT_SCRIPT = textwrap.dedent(
+    """
+    import json, sys, glob
+    from pyspark import TaskContext
+    from pyspark.sql import SparkSession, functions as F
+    from logflow.plans.export import interaction_export
+    from logflow.sources import read_log_lines
+
+    folder = sys.argv[1]
+    spark = (SparkSession.builder.master("local[2,3]").config("spark.ui.enabled", "false")
+             .config("spark.sql.files.maxPartitionBytes", "16384").getOrCreate())
+    spark.sparkContext.setLogLevel("OFF")
+
+    @F.udf("boolean")
+    def fails_first_try(v):
+        ctx = TaskContext.get()
+        if ctx.attemptNumber() == 0 and ctx.partitionId() == 1:
+            open(f"{folder}/failed-{ctx.stageId()}", "w").close()
+            raise RuntimeError("made-up task failure for the test")
+        return True
+
+    lines = read_log_lines(spark, folder + "/in/access.log-*").where(fails_first_try("value"))
+    out = interaction_export(spark, lines, folder + "/parts", folder + "/out")
+    files = [f for f in glob.glob(out + "/*") if not f.split("/")[-1].startswith(("_", "."))]
+    print(json.dumps(open(files[0], encoding="utf-8").read().split("\\n")[:-1] if len(files) == 1 else files))
+    """
+)
+
+
+def test_export_survives_task_retries(workdir):
+    for f in range(40):
+        write_lines(f"{workdir}/in/access.log-{f:02d}", GOLDEN_LOG * 20)
+    env = dict(os.environ, PYTHONPATH=os.getcwd() + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run(
+        [sys.executable, "-c", EXPORT_SCRIPT, workdir], capture_output=True, text=True, timeout=600, env=env
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    got = json.loads(done.stdout.strip().splitlines()[-1])
+    n_clicks = len(GOLDEN_EXPORT_CLICKS) * 800
+    assert collections.Counter(got[:n_clicks]) == collections.Counter(GOLDEN_EXPORT_CLICKS * 800)
+    assert collections.Counter(got[n_clicks:]) == collections.Counter(GOLDEN_EXPORT_VISITS * 800)
+    assert any(n.startswith("failed-") for n in os.listdir(workdir))
