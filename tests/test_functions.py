@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from logflow.functions import (
     CsvDialect,
@@ -182,3 +184,21 @@ def test_other_output_pattern_in_utc_session(spark):
     df = spark.createDataFrame([("15/Nov/2015:13:05:09 -0200",), ("x",)], "s string")
     got = [r[0] for r in df.select(reformat_log_time("s", out_pattern="yyyy/MM/dd HH")).collect()]
     assert got == ["2015/11/15 15", None]
+
+
+csv_text = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\\\r\n1.é ;\'')), max_size=10))
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(csv_text, csv_text, csv_text), min_size=1, max_size=6))
+def test_csv_lines_read_back_exactly(spark, rows):
+    import csv
+    import io
+
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    for quoting in (Quoting.ALL, Quoting.MINIMAL):
+        dialect = CsvDialect(quoting=quoting)
+        lines = [r[0] for r in df.select(csv_line(["a", "b", "c"], dialect)).collect()]
+        for line, row in zip(lines, rows, strict=True):
+            parsed = next(csv.reader(io.StringIO(line, newline=""), delimiter=",", quotechar='"', doublequote=True))
+            assert parsed == [v or "" for v in row]
