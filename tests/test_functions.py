@@ -202,3 +202,47 @@ def test_csv_lines_read_back_exactly(spark, rows):
         for line, row in zip(lines, rows, strict=True):
             parsed = next(csv.reader(io.StringIO(line, newline=""), delimiter=",", quotechar='"', doublequote=True))
             assert parsed == [v or "" for v in row]
+
+
+MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def brute_force_utc(text: str) -> str | None:
+    """The rule written plainly: two-digit day, English month, four-digit year, 24-hour time, ±hhmm."""
+    import datetime as dt
+    import re as regex
+
+    m = regex.fullmatch(r"(\d\d)/([A-Za-z]{3})/(\d{4}):(\d\d):(\d\d):(\d\d) ([+-])(\d\d)(\d\d)", text, regex.ASCII)
+    if not m or m.group(2) not in MONTH_NAMES:
+        return None
+    day, _, year, hh, mm, ss, sign, oh, om = m.groups()
+    if int(oh) > 18 or int(om) > 59:
+        return None
+    try:
+        local = dt.datetime(int(year), MONTH_NAMES.index(m.group(2)) + 1, int(day), int(hh), int(mm), int(ss))
+    except ValueError:
+        return None
+    offset = dt.timedelta(hours=int(oh), minutes=int(om)) * (1 if sign == "+" else -1)
+    return (local - offset).strftime("%Y-%m-%d %H:%M:%S")
+
+
+log_times = st.builds(
+    lambda d, mon, y, h, mi, s, sign, oh, om: f"{d:02d}/{mon}/{y:04d}:{h:02d}:{mi:02d}:{s:02d} {sign}{oh:02d}{om:02d}",
+    st.integers(0, 32),
+    st.sampled_from(MONTH_NAMES + ["mar", "MAR", "Foo"]),
+    st.integers(1000, 9999),
+    st.integers(0, 24),
+    st.integers(0, 60),
+    st.integers(0, 60),
+    st.sampled_from(["+", "-"]),
+    st.integers(0, 14),
+    st.sampled_from([0, 30, 45]),
+)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(log_times, min_size=1, max_size=20))
+def test_log_times_match_brute_force(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(reformat_log_time("s")).collect()]
+    assert got == [brute_force_utc(t) for t in texts]
