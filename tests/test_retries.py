@@ -16,6 +16,9 @@ import textwrap
 
 from tests.conftest import GOLDEN_EXPORT_CLICKS, GOLDEN_EXPORT_VISITS, GOLDEN_LOG, write_lines
 
+# The folder holding the logflow package, for the Spark processes started here.
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 SCRIPT = textwrap.dedent(
     """
     import json, sys
@@ -47,7 +50,7 @@ def test_line_numbers_survive_task_retries(workdir):
     lines = {f"access.log-{f}": [f"{f}-{i:05d} " + "y" * (i % 50) for i in range(2000)] for f in range(2)}
     for name, values in lines.items():
         write_lines(f"{workdir}/{name}", values)
-    env = dict(os.environ, PYTHONPATH=os.getcwd() + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    env = dict(os.environ, PYTHONPATH=REPO + os.pathsep + os.environ.get("PYTHONPATH", ""))
     done = subprocess.run(
         [sys.executable, "-c", SCRIPT, workdir], capture_output=True, text=True, timeout=600, env=env
     )
@@ -93,7 +96,7 @@ def test_late_lines_survive_task_retries(workdir):
     # Made-up request lines; only the time matters here.
     values = [f'10.0.0.1 - - [{t:%d/%b/%Y:%H:%M:%S} +0000] "GET /x HTTP/1.1" 200 5 "-" "ua" "1" "-"' for t in times]
     write_lines(f"{workdir}/access.log-1", values)
-    env = dict(os.environ, PYTHONPATH=os.getcwd() + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    env = dict(os.environ, PYTHONPATH=REPO + os.pathsep + os.environ.get("PYTHONPATH", ""))
     done = subprocess.run(
         [sys.executable, "-c", LATE_SCRIPT, workdir], capture_output=True, text=True, timeout=600, env=env
     )
@@ -140,7 +143,7 @@ EXPORT_SCRIPT = textwrap.dedent(
 def test_export_survives_task_retries(workdir):
     for f in range(40):
         write_lines(f"{workdir}/in/access.log-{f:02d}", GOLDEN_LOG * 20)
-    env = dict(os.environ, PYTHONPATH=os.getcwd() + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    env = dict(os.environ, PYTHONPATH=REPO + os.pathsep + os.environ.get("PYTHONPATH", ""))
     done = subprocess.run(
         [sys.executable, "-c", EXPORT_SCRIPT, workdir], capture_output=True, text=True, timeout=600, env=env
     )
