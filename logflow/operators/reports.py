@@ -84,3 +84,29 @@ def subscriber_click_summary(
         F.col("first").cast("string").alias("first_click"),
         F.col("last").cast("string").alias("last_click"),
     )
+
+
+HOURLY_CLICK_COLUMNS = ("hour", "clicks", "subscribers")
+
+
+def hourly_clicks(df: DataFrame, marker: str = CLICK_MARKER, missing: str = MISSING) -> DataFrame:
+    """Identified ad clicks per UTC hour, and how many distinct subscribers made them.
+
+    ``hour`` is the start of the hour, ``yyyy-MM-dd HH:00:00`` (null for
+    clicks whose time cannot be read). ``subscribers`` counts distinct
+    non-null subscriber numbers exactly, with two hash aggregations (per hour
+    and number, then per hour), so one very active subscriber is combined
+    map-side and no set of numbers is ever gathered in one place.
+    """
+    # The hour is cut from the UTC text: date_trunc would go through the
+    # session zone.
+    utc_text = log_time_utc("date_time").cast("string")
+    clicks = df.where(loose_identity(missing=missing) & is_click("url", marker)).select(
+        F.concat(F.substring(utc_text, 1, 13), F.lit(":00:00")).alias("_hour"),
+        resolve_mobile_number("msisdn", "xcall", missing).alias("_number"),
+    )
+    per_number = clicks.groupBy("_hour", "_number").agg(F.count(F.lit(1)).alias("_n"))
+    per_hour = per_number.groupBy("_hour").agg(
+        F.sum("_n").alias("clicks"), F.count("_number").alias("subscribers")
+    )
+    return per_hour.select(F.col("_hour").alias("hour"), "clicks", "subscribers")

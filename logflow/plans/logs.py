@@ -18,6 +18,7 @@ from logflow.functions.csv import EXPORT_DIALECT, Quoting
 from logflow.operators.csv_encoding import render_csv_rows
 from logflow.operators.interactions import click_interactions
 from logflow.operators.parsing import parse_access_lines
+from logflow.operators.reports import hourly_clicks as clicks_per_hour
 from logflow.operators.reports import subscriber_click_summary as clicks_per_subscriber
 from logflow.operators.reports import verb_status_report as status_counts_by_verb
 from logflow.plans import sql_reports
@@ -49,6 +50,11 @@ def subscriber_click_summary(spark: SparkSession, logs: Logs) -> DataFrame:
     return clicks_per_subscriber(parsed_logs(spark, logs))
 
 
+def hourly_clicks(spark: SparkSession, logs: Logs) -> DataFrame:
+    """Identified ad clicks per UTC hour, with the number of distinct subscribers."""
+    return clicks_per_hour(parsed_logs(spark, logs))
+
+
 def verb_status_report(spark: SparkSession, logs: Logs) -> DataFrame:
     """Requests per method and status over the logs, in method order."""
     return status_counts_by_verb(parsed_logs(spark, logs))

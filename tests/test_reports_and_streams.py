@@ -166,3 +166,28 @@ def test_subscriber_click_summary_matches_brute_force(spark, workdir):
     want = sorted((k, *v) for k, v in brute.items())
     assert got == want
     assert ("005500000001", 3, "2015-11-15 15:05:09", "2015-11-16 07:00:00") in got
+
+
+def test_hourly_clicks_match_brute_force_in_any_session_zone(spark, workdir):
+    from logflow.operators.reports import hourly_clicks
+
+    # Made-up click lines: two subscribers, one clicking twice, across hours.
+    def click(t, number):
+        return f'10.0.0.1 - - [{t}] "GET /ads/ck.php HTTP/1.1" 302 0 "-" "ua" "{number}" "-"'
+
+    lines = [
+        click("05/Mar/2016:10:15:00 -0300", "55001"),
+        click("05/Mar/2016:13:45:00 +0000", "55001"),
+        click("05/Mar/2016:19:20:00 +0530", "55002"),
+        click("05/Mar/2016:14:05:00 +0000", "55002"),
+        click("5/Mar/2016:14:05:00 +0000", "55003"),
+    ]
+    path = write_lines(f"{workdir}/access.log-1", lines)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = sorted((tuple(r) for r in hourly_clicks(parse_access_lines(read_log_lines(spark, path))).collect()), key=repr)
+            assert got == sorted([("2016-03-05 13:00:00", 3, 2), ("2016-03-05 14:00:00", 1, 1), (None, 1, 1)], key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
