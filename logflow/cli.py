@@ -72,6 +72,10 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
     _add_input(p)
     p.add_argument("--out", required=True)
 
+    p = jobs.add_parser("hourly-clicks", help="clicks and distinct subscribers per UTC hour (Parquet)")
+    _add_input(p)
+    p.add_argument("--out", required=True)
+
     p = jobs.add_parser("quarantine", help="lines that do not fit the layout, with file and line (Parquet)")
     _add_input(p)
     p.add_argument("--out", required=True)
@@ -107,6 +111,9 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
     if args.job == "subscriber-clicks":
         _write_parquet(logs.subscriber_click_summary(spark, _input(spark, args)), args.out)
         return args.out
+    if args.job == "hourly-clicks":
+        _write_parquet(logs.hourly_clicks(spark, _input(spark, args)), args.out)
+        return args.out
     if args.job == "quarantine":
         quarantine.quarantine_unparsed_lines(
             spark, _input(spark, args), args.out, parsed_dir=args.parsed, root=args.root or args.logs

@@ -36,6 +36,12 @@ def test_cli_jobs(spark, workdir):
     out = run(["subscriber-clicks", "--paths", f"{logs}/*/*/*/access/*/access.log-1", "--out", f"{workdir}/s"], spark)
     assert spark.read.parquet(out).count() == 2
 
+    out = run(["hourly-clicks", "--logs", logs, "--out", f"{workdir}/h"], spark)
+    assert sorted((r.hour, r.clicks, r.subscribers) for r in spark.read.parquet(out).collect()) == [
+        ("2015-11-15 15:00:00", 2, 1),
+        ("2016-01-01 01:00:00", 2, 1),
+    ]
+
     out = run(["click-report", "--gzip", f"{logs}/2015/11/15/access/h1/access.log-2.gz", "--out", f"{workdir}/c"], spark)
     assert spark.read.parquet(out).count() == 2
 
