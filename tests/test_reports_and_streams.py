@@ -70,6 +70,7 @@ def test_archive_reports_select_by_folder(spark, workdir):
 
 
 def test_quarantine_accounts_for_every_line(spark, workdir):
+    # Made-up broken lines: an empty one, a truncated one and junk.
     write_lines(f"{workdir}/d/access.log-1", GOLDEN_LOG + ["", "truncated line [05/Mar"])
     write_lines(f"{workdir}/d/access.log-2.gz", ["junk"] + GOLDEN_LOG, compressed=True)
     bad = quarantine.quarantine_unparsed_lines(
