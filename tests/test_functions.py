@@ -223,7 +223,9 @@ def brute_force_utc(text: str) -> str | None:
     except ValueError:
         return None
     offset = dt.timedelta(hours=int(oh), minutes=int(om)) * (1 if sign == "+" else -1)
-    return (local - offset).strftime("%Y-%m-%d %H:%M:%S")
+    u = local - offset
+    # Four-digit year always (strftime's %Y does not pad years below 1000).
+    return f"{u.year:04d}-{u.month:02d}-{u.day:02d} {u.hour:02d}:{u.minute:02d}:{u.second:02d}"
 
 
 log_times = st.builds(
