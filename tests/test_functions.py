@@ -232,7 +232,9 @@ log_times = st.builds(
     lambda d, mon, y, h, mi, s, sign, oh, om: f"{d:02d}/{mon}/{y:04d}:{h:02d}:{mi:02d}:{s:02d} {sign}{oh:02d}{om:02d}",
     st.integers(0, 32),
     st.sampled_from(MONTH_NAMES + ["mar", "MAR", "Foo"]),
-    st.integers(1000, 9999),
+    # Years whose UTC instant stays within four digits (9999 plus a negative
+    # offset would reach year 10000, which the four-digit rule cannot write).
+    st.integers(1000, 9998),
     st.integers(0, 24),
     st.integers(0, 60),
     st.integers(0, 60),
