@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from logflow.operators.parsing import COMBINED_WITH_SUBSCRIBER, LineLayout, fits_layout, parse_access_lines
-from logflow.sources.logs import log_lines, read_lines_with_position
+from logflow.sources.logs import log_lines, read_lines_with_position, spread_narrow
 
 QUARANTINE_COLUMNS = ("path", "line_no", "value")
 
@@ -48,7 +48,8 @@ def quarantine_unparsed_lines(
     """
     bad_lines(spark, logs, root, layout).write.mode("overwrite").parquet(quarantine_dir)
     if parsed_dir is not None:
-        parse_access_lines(log_lines(spark, logs), layout=layout).write.mode(
+        # Good lines need no position, so a narrow input may be spread first.
+        parse_access_lines(spread_narrow(log_lines(spark, logs)), layout=layout).write.mode(
             "overwrite"
         ).parquet(parsed_dir)
     return spark.read.parquet(quarantine_dir).select(*QUARANTINE_COLUMNS)
