@@ -65,13 +65,16 @@ PARSED_COLUMNS = (
 
 _SEP = "\u0001"
 
+# Names of the intermediate columns of parse_access_lines.
+_WORK_COLUMNS = frozenset({"_v", "_j", "_g", "_r"})
+
 
 @dataclass(frozen=True)
 class LineLayout:
     """A line pattern, the column each capture group fills, and the request pattern.
 
-    ``groups`` must name a ``request`` group; it is split into ``verb`` and
-    ``url`` by ``request_pattern``.
+    When ``groups`` names a ``request`` group, it is split into ``verb`` and
+    ``url`` by ``request_pattern``; otherwise every group becomes a column.
     """
 
     line_pattern: str = ACCESS_LINE_PATTERN
@@ -117,6 +120,9 @@ def parse_access_lines(
     ``keep`` names input columns to carry along in front of the parsed ones
     (for example a file path or line number).
     """
+    clash = set(keep) & _WORK_COLUMNS
+    if clash:
+        raise ValueError(f"columns to keep may not be named {sorted(clash)}")
     pattern = layout.java_line_pattern
     n = len(layout.groups)
     v = F.col(value)

@@ -47,3 +47,11 @@ def test_cli_jobs(spark, workdir):
 
     out = run(["late-lines", "--logs", logs, "--out", f"{workdir}/late"], spark)
     assert spark.read.parquet(out).count() > 0
+
+
+def test_cli_parts_only_export(spark, workdir):
+    write_lines(f"{workdir}/in/access.log-1", GOLDEN_LOG)
+    out = run(["export", "--paths", f"{workdir}/in/access.log-*", "--parts", f"{workdir}/parts"], spark)
+    assert out == f"{workdir}/parts"
+    clicks = collections.Counter(r.value for r in spark.read.text(f"{out}/branch=0").collect())
+    assert clicks == collections.Counter(GOLDEN_EXPORT_CLICKS)

@@ -132,3 +132,11 @@ def test_kept_columns_ride_along(spark):
     parsed = parse_access_lines(df, keep=["n"])
     assert parsed.columns[0] == "n"
     assert [r.n for r in parsed.collect()] == list(range(7))
+
+
+def test_kept_columns_may_not_clash_with_work_columns(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, GOLDEN_LOG[0])], "_g long, value string")
+    with pytest.raises(ValueError):
+        parse_access_lines(df, keep=["_g"])
