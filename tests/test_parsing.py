@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -135,8 +136,6 @@ def test_kept_columns_ride_along(spark):
 
 
 def test_kept_columns_may_not_clash_with_work_columns(spark):
-    import pytest
-
     df = spark.createDataFrame([(1, GOLDEN_LOG[0])], "_g long, value string")
     with pytest.raises(ValueError):
         parse_access_lines(df, keep=["_g"])
