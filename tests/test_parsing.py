@@ -139,3 +139,16 @@ def test_kept_columns_may_not_clash_with_work_columns(spark):
     df = spark.createDataFrame([(1, GOLDEN_LOG[0])], "_g long, value string")
     with pytest.raises(ValueError):
         parse_access_lines(df, keep=["_g"])
+
+
+def test_export_plan_runs_the_line_pattern_once(spark, workdir):
+    from logflow.plans.export import interaction_lines
+    from logflow.sources import read_log_lines
+    from tests.conftest import write_lines
+
+    path = write_lines(f"{workdir}/access.log-1", GOLDEN_LOG)
+    plan = plan_text(interaction_lines(parse_access_lines(read_log_lines(spark, path))), "simple")
+    # One replace over the raw line; the exact per-group path only runs for
+    # lines holding the separator, inside a CASE branch.
+    assert plan.count("regexp_replace(value") == 1
+    assert "RLIKE(value" not in plan
