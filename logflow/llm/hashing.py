@@ -45,13 +45,31 @@ def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers:
     return mix((sums[ends] - sums[starts]) * powers[1][starts])
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, text after text, and where each text's words begin and end.
+class Words:
+    """The words of a batch of texts, text after text.
+
+    ``data`` holds the UTF-8 bytes of all texts. Word ``i`` is
+    ``data[starts[i]:ends[i]]`` and has ``hashes[i]``; the words of text ``t``
+    are those from ``bounds[t]`` to ``bounds[t + 1]``.
 
     Works through the bytes in slices cut between words, so that the working
-    memory doesn't grow with the length of a text.
+    memory beside these arrays doesn't grow with the length of a text.
     """
-    data, offsets = utf8(texts)
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.data, offsets = utf8(texts)
+        self.starts, self.ends = _word_ranges(self.data, offsets)
+        self.bounds = np.searchsorted(self.starts, offsets)
+        self.hashes = _hash_ranges(self.data, self.starts, self.ends)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and where each text's words begin and end."""
+    words = Words(texts)
+    return words.hashes, words.bounds
+
+
+def _word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     space = _SPACE[data]
     begins = ~space
     begins[1:] &= space[:-1]
@@ -61,8 +79,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends[:-1] &= space[1:]
     last = offsets[offsets > 0] - 1
     ends[last] = ~space[last]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    del space, begins
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     powers = [_powers(base, 2 * min(_SLICE, len(data)) + 1) for base in (_BASE, _UNBASE)]
     hashes, i = np.empty(len(starts), U64), 0
     while i < len(starts):
@@ -70,7 +90,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         low = starts[i]
         hashes[i:j] = _hash_words(data[low : ends[j - 1]], starts[i:j] - low, ends[i:j] - low, powers)
         i = j
-    return hashes, np.searchsorted(starts, offsets)
+    return hashes
 
 
 def shingle_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
