@@ -10,9 +10,13 @@ _SLICE = 1 << 18
 _BASE = U64(0x9E3779B97F4A7C15)
 _UNBASE = U64(pow(int(_BASE), -1, 1 << 64))
 _BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=U64)
-_BYTES[65:91] = _BYTES[97:123]  # A-Z count as a-z
+_FOLDED = _BYTES.copy()
+_FOLDED[65:91] = _BYTES[97:123]  # A-Z count as a-z
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
+_LETTER = np.array([chr(c).isalpha() and c < 128 for c in range(256)])
+_STOP = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"])
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values that spreads every bit (the finaliser of splitmix64)."""
@@ -36,18 +40,23 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: list[np.ndarray]) -> np.ndarray:
+def _hash_words(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray, powers: list[np.ndarray]
+) -> np.ndarray:
     """Polynomial hashes of byte ranges, from one running sum over ``data``."""
     if len(data) >= len(powers[0]):  # a single huge word
         powers = [_powers(_BASE, len(data) + 1), _powers(_UNBASE, len(data) + 1)]
     sums = np.zeros(len(data) + 1, U64)
-    np.cumsum(_BYTES[data] * powers[0][: len(data)], out=sums[1:])
+    np.cumsum(codes[data] * powers[0][: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * powers[1][starts])
 
 
 class Words:
     """The words of a batch of texts, text after text.
 
+    A-Z count as a-z where ``fold_case``. With ``cut_stops``, a stop mark after
+    an ASCII letter begins a new word.
+
     ``data`` holds the UTF-8 bytes of all texts. Word ``i`` is
     ``data[starts[i]:ends[i]]`` and has ``hashes[i]``; the words of text ``t``
     are those from ``bounds[t]`` to ``bounds[t + 1]``.
@@ -56,11 +65,11 @@ class Words:
     memory beside these arrays doesn't grow with the length of a text.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, fold_case: bool = True, cut_stops: bool = False) -> None:
         self.data, offsets = utf8(texts)
-        self.starts, self.ends = _word_ranges(self.data, offsets)
+        self.starts, self.ends = _word_ranges(self.data, offsets, cut_stops)
         self.bounds = np.searchsorted(self.starts, offsets)
-        self.hashes = _hash_ranges(self.data, self.starts, self.ends)
+        self.hashes = _hash_ranges(self.data, self.starts, self.ends, _FOLDED if fold_case else _BYTES)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +78,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes, words.bounds
 
 
-def _word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_ranges(data: np.ndarray, offsets: np.ndarray, cut_stops: bool) -> tuple[np.ndarray, np.ndarray]:
     space = _SPACE[data]
     begins = ~space
     begins[1:] &= space[:-1]
@@ -79,16 +88,20 @@ def _word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     ends[:-1] &= space[1:]
     last = offsets[offsets > 0] - 1
     ends[last] = ~space[last]
+    if cut_stops:
+        cut = _LETTER[data[:-1]] & _STOP[data[1:]]
+        begins[1:] |= cut
+        ends[:-1] |= cut
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
     powers = [_powers(base, 2 * min(_SLICE, len(data)) + 1) for base in (_BASE, _UNBASE)]
     hashes, i = np.empty(len(starts), U64), 0
     while i < len(starts):
         j = max(i + 1, np.searchsorted(ends, starts[i] + _SLICE, "right"))
         low = starts[i]
-        hashes[i:j] = _hash_words(data[low : ends[j - 1]], starts[i:j] - low, ends[i:j] - low, powers)
+        hashes[i:j] = _hash_words(data[low : ends[j - 1]], starts[i:j] - low, ends[i:j] - low, codes, powers)
         i = j
     return hashes
 
