@@ -153,9 +153,12 @@ class ToxicityModel:
         self.slots, self.weights, self.slope, self.offset = slots, weights, slope, offset
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """``docs`` with ``toxicity``, from 0 to 1, in place of the text. Null and empty texts have no toxic word."""
+        """``docs`` with ``toxicity``, from 0 to 1, in place of the text column.
+
+        Null and empty texts have no toxic word. A column named ``toxicity`` is replaced.
+        """
         slots, weights, slope, offset = self.slots, self.weights, self.slope, self.offset
-        kept = [f for f in docs.schema.fields if f.name != text_col]
+        kept = [f for f in docs.schema.fields if f.name not in (text_col, "toxicity")]
 
         def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = np.zeros(1 << _TABLE_BITS, np.float32)
