@@ -12,8 +12,11 @@ pair at a similarity of 0.75 has no common key with a chance below 0.0001.
 Documents with equal sets are one class, searched once. The classes under a
 key are first compared with the smallest among them. Members that this leaves
 in different components are then compared with each other, so a large group of
-near copies costs one comparison per member, and still no link is lost.
-Links are confirmed on the full sets.
+near copies costs one comparison per member, and still no link is lost. Those
+comparisons first use longer signatures, of 512 symbols, since texts made from
+the same one may be many and yet too different for a link: up to 163 symbols
+may differ, which a pair at a similarity of 0.75 exceeds with a chance of about
+three in a million. Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import read_table, stored
@@ -31,6 +34,9 @@ from .hashing import U64, distinct_sets, mix, shingle_hashes, word_hashes
 
 CHUNKS, SYMBOLS = 7, 4
 _FUNCTIONS = mix(np.arange(100, 100 + CHUNKS * SYMBOLS, dtype=U64)) | U64(1)
+LONG_SYMBOLS, LONG_DISTANCE = 512, 163
+_LONG_FUNCTIONS = mix(np.arange(1000, 1000 + LONG_SYMBOLS, dtype=U64)) | U64(1)
+_LONG_COLUMNS = [f"part_{i}" for i in range(LONG_SYMBOLS // 16)]
 _TEXTS_AT_ONCE = 500
 
 
@@ -79,6 +85,37 @@ def _sketcher(width: int):
     return sketch
 
 
+def _long_signer(width: int):
+    """Signatures of symbols of four bits, 16 of them in each column; none for texts without words."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            sets, bounds = _sets(batch["text"], width)
+            full = np.flatnonzero(np.diff(bounds))
+            if not len(full):
+                continue
+            parts = np.zeros((len(_LONG_COLUMNS), len(full)), U64)
+            for i, function in enumerate(_LONG_FUNCTIONS):
+                symbols = mix(np.minimum.reduceat(sets * function, bounds[:-1][full])) & U64(15)
+                parts[i // 16] |= symbols << U64(i % 16 * 4)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(full)), *(pa.array(part.view(np.int64)) for part in parts)], ["doc_id", *_LONG_COLUMNS]
+            )
+
+    return sign
+
+
+def _long_distance() -> Column:
+    """In how many symbols the long signatures of rows ``one`` and ``two`` differ."""
+    distance = F.lit(0)
+    for name in _LONG_COLUMNS:
+        bits = F.col(f"one.{name}").bitwiseXOR(F.col(f"two.{name}"))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        distance = distance + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return distance
+
+
 def _confirmer(width: int, percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -135,8 +172,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     )
     apart = member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     member = stored(member.join(apart.where("low < high").select("key"), "key"))
-    other = member.select("key", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    rest = member.join(other, "key").where("component < other").select(F.col("doc_id").alias("a"), "b").distinct()
+    schema = ", ".join(["doc_id long", *(f"{name} long" for name in _LONG_COLUMNS)])
+    signed = compared.join(member.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_long_signer(width), schema)
+    member = stored(member.join(signed, "doc_id"))
+    close = (F.col("one.component") < F.col("two.component")) & (_long_distance() <= LONG_DISTANCE)
+    rest = (
+        member.alias("one")
+        .join(member.alias("two"), (F.col("one.key") == F.col("two.key")) & close)
+        .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b"))
+        .distinct()
+    )
     more = confirmed(rest.join(to_leader.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
     found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
