@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 _SLICE = 1 << 18
@@ -31,6 +34,18 @@ def _powers(base: U64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def slices(batches: Iterator[pa.RecordBatch], most_bytes: int, *columns: str) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in parts with about ``most_bytes`` of text, one row at least."""
+    for batch in batches:
+        size = sum(pc.binary_length(batch[c]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+        ends, at = np.cumsum(size), 0
+        while at < len(batch):
+            used = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, used + most_bytes, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and where each begins and ends; null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")

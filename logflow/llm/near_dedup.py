@@ -30,20 +30,14 @@ from pyspark.sql import functions as F
 
 from .common import read_table, stored
 from .components import components
-from .hashing import U64, distinct_sets, mix, shingle_hashes, word_hashes
+from .hashing import U64, distinct_sets, mix, shingle_hashes, slices, word_hashes
 
 CHUNKS, SYMBOLS = 7, 4
 _FUNCTIONS = mix(np.arange(100, 100 + CHUNKS * SYMBOLS, dtype=U64)) | U64(1)
 LONG_SYMBOLS, LONG_DISTANCE = 512, 163
 _LONG_FUNCTIONS = mix(np.arange(1000, 1000 + LONG_SYMBOLS, dtype=U64)) | U64(1)
 _LONG_COLUMNS = [f"part_{i}" for i in range(LONG_SYMBOLS // 16)]
-_TEXTS_AT_ONCE = 500
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), _TEXTS_AT_ONCE):
-            yield batch.slice(at, _TEXTS_AT_ONCE)
+_BYTES_AT_ONCE = 2_000_000
 
 
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +60,7 @@ def _index_keys(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _sketcher(width: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches, _BYTES_AT_ONCE, "text"):
             sets, bounds = _sets(batch["text"], width)
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
@@ -89,7 +83,7 @@ def _long_signer(width: int):
     """Signatures of symbols of four bits, 16 of them in each column; none for texts without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches, _BYTES_AT_ONCE, "text"):
             sets, bounds = _sets(batch["text"], width)
             full = np.flatnonzero(np.diff(bounds))
             if not len(full):
@@ -118,7 +112,7 @@ def _long_distance() -> Column:
 
 def _confirmer(width: int, percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches, _BYTES_AT_ONCE, "text_a", "text_b"):
             (left, low), (right, high) = _sets(batch["text_a"], width), _sets(batch["text_b"], width)
             linked = np.zeros(len(batch), bool)
             for i in range(len(batch)):
@@ -174,8 +168,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     member = stored(member.join(apart.where("low < high").select("key"), "key"))
     schema = ", ".join(["doc_id long", *(f"{name} long" for name in _LONG_COLUMNS)])
     signed = compared.join(member.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_long_signer(width), schema)
-    member = stored(member.join(signed, "doc_id"))
+    own_keys = member.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    member = stored(member.join(signed, "doc_id").join(own_keys, "doc_id"))
     close = (F.col("one.component") < F.col("two.component")) & (_long_distance() <= LONG_DISTANCE)
+    # A pair may share many keys, and is compared at the smallest of them.
+    close = close & (F.array_min(F.array_intersect("one.keys", "two.keys")) == F.col("one.key"))
     rest = (
         member.alias("one")
         .join(member.alias("two"), (F.col("one.key") == F.col("two.key")) & close)

@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import fold, read_table, stored, words
-from .hashing import Words
+from .hashing import Words, slices
 
 #: Learning uses at most about so many labelled texts, chosen by the hash of their ids, and so many landmarks.
 MAX_SAMPLE, MAX_LANDMARKS = 8000, 300
 DECAY = 0.5
 _SPAN, _LENGTH = 6, 4
 _TABLE_BITS = 22
-_TEXTS_AT_ONCE = 2000
+_BYTES_AT_ONCE = 1_500_000
 _SKIPPED = np.array([32 < c < 127 and not chr(c).isalnum() for c in range(256)])
 
 
@@ -40,7 +40,7 @@ def _subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ite
     Words are lower-cased, lose ASCII punctuation and get a mark before and after them.
     """
     lengths = ends - starts + 2
-    word = np.repeat(np.arange(len(starts)), lengths)
+    word = np.repeat(np.arange(len(starts), dtype=np.int32), lengths)
     first = np.cumsum(lengths) - lengths
     inside = np.arange(len(word)) - first[word] - 1
     text = data[np.clip(starts[word] + inside, 0, max(len(data) - 1, 0))] if len(data) else np.empty(0, np.uint8)
@@ -95,24 +95,22 @@ def _kernel_rows(landmarks: list[str]):
         slots, vectors = _landmark_features(landmarks)
         column = np.full(1 << _TABLE_BITS, -1, np.int32)
         column[slots] = np.arange(len(slots))
-        for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
-                own = Words(part["text"])
-                text, share = _word_shares(own)
-                norm = np.zeros(len(own.starts))
-                kept = []
-                for word, slot, weight in _subsequences(own.data, own.starts, own.ends):
-                    norm += np.bincount(word, minlength=len(norm)) * weight**2
-                    hit = column[slot] >= 0
-                    kept.append((word[hit], column[slot[hit]], np.full(hit.sum(), weight)))
-                means = np.zeros((len(part), len(slots)))
-                for word, slot, weight in kept:
-                    np.add.at(means, (text[word], slot), share[word] * weight / np.sqrt(norm[word]))
-                kernel = means @ vectors.T
-                yield pa.RecordBatch.from_arrays(
-                    [part["toxic"], pa.array(list(kernel), pa.list_(pa.float64()))], ["toxic", "kernel"]
-                )
+        for part in slices(batches, _BYTES_AT_ONCE // 5, "text"):
+            own = Words(part["text"])
+            text, share = _word_shares(own)
+            norm = np.zeros(len(own.starts))
+            kept = []
+            for word, slot, weight in _subsequences(own.data, own.starts, own.ends):
+                norm += np.bincount(word, minlength=len(norm)) * weight**2
+                hit = column[slot] >= 0
+                kept.append((word[hit], column[slot[hit]], np.full(hit.sum(), weight)))
+            means = np.zeros((len(part), len(slots)))
+            for word, slot, weight in kept:
+                np.add.at(means, (text[word], slot), share[word] * weight / np.sqrt(norm[word]))
+            kernel = means @ vectors.T
+            yield pa.RecordBatch.from_arrays(
+                [part["toxic"], pa.array(list(kernel), pa.list_(pa.float64()))], ["toxic", "kernel"]
+            )
 
     return rows
 
@@ -164,18 +162,16 @@ class ToxicityModel:
             table = np.zeros(1 << _TABLE_BITS, np.float32)
             table[slots] = weights
 
-            for batch in batches:
-                for at in range(0, len(batch), _TEXTS_AT_ONCE):
-                    part = batch.slice(at, _TEXTS_AT_ONCE)
-                    own = Words(part[text_col])
-                    _, first, which = np.unique(own.hashes, return_index=True, return_inverse=True)
-                    values = _word_sums(own.data, own.starts[first], own.ends[first], table)[which]
-                    text, share = _word_shares(own)
-                    margin = slope * np.bincount(text, values * share, len(part)) + offset
-                    probability = pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
-                    yield pa.RecordBatch.from_arrays(
-                        [*(part[f.name] for f in kept), probability], [*(f.name for f in kept), "toxicity"]
-                    )
+            for part in slices(batches, _BYTES_AT_ONCE, text_col):
+                own = Words(part[text_col])
+                _, first, which = np.unique(own.hashes, return_index=True, return_inverse=True)
+                values = _word_sums(own.data, own.starts[first], own.ends[first], table)[which]
+                text, share = _word_shares(own)
+                margin = slope * np.bincount(text, values * share, len(part)) + offset
+                probability = pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
+                yield pa.RecordBatch.from_arrays(
+                    [*(part[f.name] for f in kept), probability], [*(f.name for f in kept), "toxicity"]
+                )
 
         out = docs.select(*(f.name for f in kept)).schema.add("toxicity", "double")
         return docs.mapInArrow(scores, out)
