@@ -24,7 +24,7 @@ from logflow.functions.csv import EXPORT_DIALECT, Quoting
 from logflow.operators.reports import count_by_verb_status
 from logflow.plans import export, lateness, logs, quarantine
 from logflow.plans.sql_reports import click_report_sql
-from logflow.sources.logs import ROTATED_ACCESS_LOGS, read_log_lines, read_log_tree, spread_narrow
+from logflow.sources.logs import ROTATED_ACCESS_LOGS, read_log_lines, read_log_tree
 
 
 def _input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -102,7 +102,7 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
         if args.gzip:
             report = logs.click_report_gzip(spark, args.gzip)
         else:
-            report = click_report_sql(spark, spread_narrow(read_log_tree(spark, args.logs, args.name)))
+            report = click_report_sql(spark, read_log_tree(spark, args.logs, args.name))
         _write_parquet(report, args.out)
         return args.out
     if args.job == "status-report":

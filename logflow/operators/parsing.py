@@ -124,6 +124,8 @@ def parse_access_lines(
     if clash:
         raise ValueError(f"columns to keep may not be named {sorted(clash)}")
     pattern = layout.java_line_pattern
+    if not (layout.line_pattern.startswith("^") and layout.line_pattern.endswith("$")):
+        raise ValueError("a line layout must cover the whole line, from ^ to $")
     n = len(layout.groups)
     v = F.col(value)
     # One regex pass per line: regexp_replace writes every group into one

@@ -14,26 +14,22 @@ from logflow.operators.csv_encoding import render_csv_rows
 from logflow.operators.parsing import PARSED_COLUMNS, parse_access_lines
 from logflow.plans.sql_reports import LOGS_TABLE, register_logs
 from logflow.sinks.text import consolidate_text, read_text_output, write_text_overwrite
-from logflow.sources.logs import spread_narrow
 from logflow.sources.tables import access_line_values
 
 MINIMAL_DIALECT = EXPORT_DIALECT.with_quoting(Quoting.MINIMAL)
 
 
 def parsed_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored line that fits the access-log layout, split into fields.
-
-    A narrow table (fewer scan partitions than cores) is spread before the
-    parse; see :func:`logflow.sources.spread_narrow`.
-    """
-    return parse_access_lines(spread_narrow(access_line_values(spark, tables_dir)))
+    """Every stored line that fits the access-log layout, split into fields."""
+    return parse_access_lines(access_line_values(spark, tables_dir))
 
 
 def sql_over_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the stored lines, expose them as the SQL table ``logs`` and select it.
 
-    After this, any statement run through ``spark.sql`` can use ``logs``; the
-    parsed rows are kept on disk so statements skip reading and parsing.
+    After this, any statement run through ``spark.sql`` can use ``logs``. Each
+    statement reads and parses the lines as they are then; many statements over
+    the same rows are faster over a table that ``store_parsed_logs`` wrote.
     """
     register_logs(spark, parsed_access_lines(spark, tables_dir))
     return spark.sql(f"SELECT * FROM {LOGS_TABLE}")

@@ -47,9 +47,13 @@ def register_logs(
     spark: SparkSession,
     parsed: DataFrame,
     name: str = LOGS_TABLE,
-    storage_level: StorageLevel | None = StorageLevel.DISK_ONLY,
+    storage_level: StorageLevel | None = None,
 ) -> DataFrame:
-    """Expose parsed rows as the temporary view ``name``, kept at ``storage_level``.
+    """Expose parsed rows as the temporary view ``name``.
+
+    Nothing is stored unless ``storage_level`` is given. Spark uses stored rows
+    for every later query with the same plan, which then misses files that have
+    arrived since; call ``release_logs`` before such queries.
 
     A table registered earlier under the same name is released first, so
     re-registering does not pile up cached copies.
@@ -74,7 +78,7 @@ def register_parsed_logs(
     lines: DataFrame,
     name: str = LOGS_TABLE,
     layout: LineLayout = COMBINED_WITH_SUBSCRIBER,
-    storage_level: StorageLevel | None = StorageLevel.DISK_ONLY,
+    storage_level: StorageLevel | None = None,
 ) -> DataFrame:
     """Parse raw lines and expose them as the SQL table ``name``."""
     return register_logs(spark, parse_access_lines(lines, layout=layout), name, storage_level)

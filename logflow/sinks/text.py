@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logflow.sources.logs import LINE_SEP
 
@@ -78,9 +79,19 @@ def consolidate_text(
 ) -> str:
     """Copy the lines of a text output (``parts_path``) into one file at ``path``.
 
-    The parts stay in place. Lines are split and re-joined on ``line_sep``, so
-    the bytes of the single file equal the parts' bytes concatenated (in
-    ``order_by`` order of a partition column, when one is given).
+    The parts stay in place. Lines keep their order within each part, so a
+    record with line breaks inside stays whole. Parts follow each other by
+    name, after the order of the partition column ``order_by`` if one is given.
     """
     parts = spark.read.option("lineSep", line_sep).text(parts_path)
-    return write_single_file(parts, path, order_by=order_by, line_sep=line_sep)
+    order = [order_by] if order_by is not None and order_by in parts.columns else []
+    place = ["_file", "_start", "_line"]
+    lines = parts.select(
+        "value",
+        *order,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_line"),
+    )
+    one = lines.coalesce(1).sortWithinPartitions(*order, *place).select("value")
+    return write_text_overwrite(one, path, line_sep)

@@ -12,7 +12,6 @@ from logflow.sources.logs import (
     read_rotated_logs,
     rotated_logs_pattern,
     scan_ranges,
-    spread_narrow,
 )
 from logflow.sources.tables import (
     LOG_RECORD_COLUMNS,
@@ -38,6 +37,5 @@ __all__ = [
     "read_table",
     "rotated_logs_pattern",
     "scan_ranges",
-    "spread_narrow",
     "table_path",
 ]

@@ -133,24 +133,6 @@ def read_gzip_log(spark: SparkSession, path: str, partitions: int | None = None)
     return df.repartition(partitions) if partitions else df
 
 
-def spread_narrow(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows round-robin over ``partitions`` when the input is much narrower.
-
-    Parsing is CPU-bound, so a scan with few partitions (one gzip file, a
-    table stored as one row group) leaves most cores idle. An input read by
-    at most half as many tasks as ``partitions`` (default: the session's
-    default parallelism) is repartitioned, which at least doubles the cores
-    at work; any wider input, which is any large one, is returned as it is,
-    without a shuffle.
-    """
-    try:
-        target = partitions or df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() * 2 <= target
-    except Exception:
-        return df
-    return df.repartition(target) if narrow else df
-
-
 def log_lines(spark: SparkSession, logs: str | Sequence[str] | DataFrame) -> DataFrame:
     """``logs`` as lines: a DataFrame of lines is used as it is, paths or globs are read."""
     return logs if isinstance(logs, DataFrame) else read_log_lines(spark, logs)

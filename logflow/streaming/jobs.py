@@ -54,6 +54,10 @@ DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 # batches instead of one enormous one.
 DEFAULT_MAX_FILES_PER_TRIGGER = 1000
 
+# Spark ignores new files dated further than this behind the newest one taken.
+# Logs may arrive late with their old dates, so the default leaves out none.
+DEFAULT_MAX_FILE_AGE = "36500d"
+
 
 def stream_log_lines(
     spark: SparkSession,
@@ -63,7 +67,7 @@ def stream_log_lines(
     source_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of the lines of new files matching ``pattern``."""
-    reader = spark.readStream.format("text").option("lineSep", line_sep)
+    reader = spark.readStream.format("text").option("lineSep", line_sep).option("maxFileAge", DEFAULT_MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for key, value in (source_options or {}).items():

@@ -34,16 +34,18 @@ def test_click_report_sql_over_gzip(spark, workdir):
         ("2015-11-15 15:05:09", "005500000001", "/ads/ck.php?b=1"),
         ("2016-01-01 01:30:00", "005500000006", "/track.php"),
     ]
-    # The table stays on disk for later statements.
-    assert spark.catalog.isCached("logs")
+    # Later statements read the files anew.
+    assert not spark.catalog.isCached("logs")
     assert spark.sql("SELECT count(*) FROM logs").first()[0] == 7
 
 
 def test_release_logs_drops_table_and_kept_rows(spark, workdir):
-    from logflow.plans.sql_reports import release_logs
+    from pyspark import StorageLevel
+
+    from logflow.plans.sql_reports import register_parsed_logs, release_logs
 
     path = write_lines(f"{workdir}/access.log-1", GOLDEN_LOG)
-    logs.status_report_gzip(spark, path).collect()
+    register_parsed_logs(spark, spark.read.text(path), storage_level=StorageLevel.DISK_ONLY).count()
     assert spark.catalog.isCached("logs")
     release_logs(spark)
     assert not spark.catalog.tableExists("logs")

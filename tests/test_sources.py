@@ -121,13 +121,3 @@ def test_gzip_log_spread_before_parsing(spark, workdir):
     spread = read_gzip_log(spark, path, partitions=4)
     assert spread.rdd.getNumPartitions() == 4
     assert parse_access_lines(spread).count() == 7 * 50
-
-
-def test_spread_narrow_only_spreads_narrow_inputs(spark, workdir):
-    from logflow.sources import spread_narrow
-
-    one = spark.range(100).coalesce(1)
-    assert spread_narrow(one, 8).rdd.getNumPartitions() == 8
-    wide = spark.range(100).repartition(6)
-    assert spread_narrow(wide, 8) is wide
-    assert sorted(r.id for r in spread_narrow(one, 8).collect()) == list(range(100))
