@@ -3,8 +3,8 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents that
 stay, with all their columns; the last one returns their token ids. ``run``
 applies them to the ``documents`` table and keeps every result as Parquet in
-the session's checkpoint folder. Stages tell rows apart by a number of their
-own, so repeated or missing ids and extra columns do no harm.
+the session's checkpoint folder. The duplicate stages tell rows apart by a number
+of their own, so repeated or missing ids do no harm there.
 """
 
 from __future__ import annotations
@@ -60,10 +60,9 @@ def _first_of(numbered: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that contain an item of the ``benchmark`` table."""
-    numbered = _numbered(docs)
-    leaks = contained_items(_texts(numbered), read_table(spark, tables_dir, "benchmark"))
-    return numbered.join(leaks.select(F.col("doc_id").alias("number")), "number", "left_anti").select("row.*")
+    """Drops documents that contain an item of the ``benchmark`` table. Rows that share an id go or stay together."""
+    leaks = contained_items(docs, read_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("leaked"))
+    return docs.join(leaks.distinct(), docs["doc_id"].eqNullSafe(F.col("leaked")), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

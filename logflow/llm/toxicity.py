@@ -207,6 +207,9 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     slots, vectors = _landmark_features(landmarks)
     values, basis = np.linalg.eigh(vectors.astype(float) @ vectors.T)
     basis = basis[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
+    # Texts without any likeness to a landmark, empty ones included, aren't toxic; a tenth more rows say so.
+    unlike = 1 + len(kernel) // 10
+    kernel, toxic = np.vstack([kernel, np.zeros((unlike, len(landmarks)))]), np.append(toxic, np.zeros(unlike, bool))
     mapped = kernel @ basis
     size = np.sqrt((mapped**2).sum(axis=1).mean()) or 1.0
     w, bias = _fit_machine(mapped / size, toxic)
