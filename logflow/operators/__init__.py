@@ -1,5 +1,6 @@
 """DataFrame operators: parsing, identity filters, interactions, reports, CSV."""
 
+from logflow.operators.banners import banner_click_report, banner_click_through, subscriber_sessions, url_parameter
 from logflow.operators.csv_encoding import encode_fields, render_csv_rows
 from logflow.operators.identity import (
     CLICK_MARKER,
@@ -41,6 +42,10 @@ from logflow.operators.reports import (
 )
 
 __all__ = [
+    "banner_click_report",
+    "banner_click_through",
+    "subscriber_sessions",
+    "url_parameter",
     "ACCESS_LINE_GROUPS",
     "ACCESS_LINE_PATTERN",
     "CLICK_MARKER",

@@ -7,10 +7,8 @@ behind write order: the slack a stream's watermark must allow for. Lines with
 an unreadable time are left out and do not move the latest time.
 
 A window over whole files would put a large file into one task. Instead the
-running maximum is taken per file range (the part of a file one scan task
-reads, bounded by the split size), and the maximum of the earlier ranges of
-the same file comes from a small per-range table (a running maximum over at
-most a few rows per file). Only the late lines get a line number.
+running maximum is taken per chunk of ``CHUNK_LINES`` lines, and the maximum of
+the earlier chunks of the same file comes from a table of one row per chunk.
 """
 
 from __future__ import annotations
@@ -22,9 +20,11 @@ from pyspark.sql import functions as F
 
 from logflow.functions.logtime import LOG_TIME_PATTERN, log_time_utc
 from logflow.operators.parsing import COMBINED_WITH_SUBSCRIBER, LineLayout, parse_access_lines
-from logflow.sources.logs import line_number, relative_path, scan_ranges
+from logflow.sources.logs import numbered_lines, relative_path
+from logflow.sources.staging import stored
 
 LATE_LINE_COLUMNS = ("path", "line_no", "event_time", "latest_before", "seconds_late")
+CHUNK_LINES = 1_000_000
 
 
 def late_lines(
@@ -34,49 +34,34 @@ def late_lines(
     tolerance_seconds: int = 0,
     layout: LineLayout = COMBINED_WITH_SUBSCRIBER,
     in_pattern: str = LOG_TIME_PATTERN,
+    chunk_lines: int = CHUNK_LINES,
 ) -> DataFrame:
     """Lines more than ``tolerance_seconds`` earlier than the latest earlier line of their file.
 
     Columns: ``path`` (relative to ``root`` when given), ``line_no``,
     ``event_time`` and ``latest_before`` (UTC text) and ``seconds_late``.
     """
-    lines, ranges = scan_ranges(spark, logs)
-    parsed = parse_access_lines(lines, layout=layout, keep=["_file", "_block", "_rid"])
-    timed = parsed.select(
-        "_file", "_block", "_rid", log_time_utc("date_time", in_pattern).alias("_ts")
-    ).where(F.col("_ts").isNotNull())
-
-    in_range = Window.partitionBy("_file", "_block").orderBy("_rid")
-    running = timed.select(
-        "_file",
-        "_block",
-        "_rid",
-        "_ts",
-        F.max("_ts").over(in_range.rowsBetween(Window.unboundedPreceding, -1)).alias("_run"),
-        F.max("_ts").over(in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(
-            "_range_max"
-        ),
-    )
-    # Both uses of ``running`` read the same shuffle of the parsed lines (the
-    # same window over the same columns), so the logs are scanned and parsed
-    # once; the per-range table is built from that shuffle.
-    earlier_ranges = Window.partitionBy("_file").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
+    parsed = parse_access_lines(numbered_lines(spark, logs), layout=layout, keep=["_file", "line_no"])
+    timed = stored(
+        parsed.select(
+            "_file",
+            "line_no",
+            F.floor((F.col("line_no") - 1) / chunk_lines).alias("_chunk"),
+            log_time_utc("date_time", in_pattern).alias("_ts"),
+        ).where(F.col("_ts").isNotNull())
     )
-    carry = (
-        running.groupBy("_file", "_block")
-        .agg(F.max("_range_max").alias("_range_max"))
-        .select("_file", "_block", F.max("_range_max").over(earlier_ranges).alias("_carry"))
-    )
-
-    latest = F.greatest("_run", "_carry")
+    before = Window.partitionBy("_file", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_chunks = Window.partitionBy("_file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = timed.groupBy("_file", "_chunk").agg(F.max("_ts").alias("_max"))
+    carried = chunks.select("_file", "_chunk", F.max("_max").over(earlier_chunks).alias("_carry"))
     late = (
-        running.join(carry, ["_file", "_block"])
-        .withColumn("_latest", latest)
+        timed.withColumn("_run", F.max("_ts").over(before))
+        .join(carried, ["_file", "_chunk"])
+        .withColumn("_latest", F.greatest("_run", "_carry"))
         .withColumn("seconds_late", F.timestamp_diff("SECOND", F.col("_ts"), F.col("_latest")))
         .where(F.col("seconds_late") > F.lit(tolerance_seconds))
     )
-    return line_number(late, ranges).select(
+    return late.select(
         relative_path(F.col("_file"), root).alias("path"),
         "line_no",
         F.col("_ts").cast("string").alias("event_time"),

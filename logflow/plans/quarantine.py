@@ -12,27 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logflow.operators.parsing import COMBINED_WITH_SUBSCRIBER, LineLayout, fits_layout, parse_access_lines
-from logflow.sources.logs import log_lines, read_lines_with_position
+from logflow.operators.parsing import COMBINED_WITH_SUBSCRIBER, LineLayout, parse_access_lines, unparsed_lines
+from logflow.sources.logs import read_lines_with_position
 
 QUARANTINE_COLUMNS = ("path", "line_no", "value")
 
 
-def bad_lines(
-    spark: SparkSession,
-    logs: str | Sequence[str] | DataFrame,
-    root: str | None = None,
-    layout: LineLayout = COMBINED_WITH_SUBSCRIBER,
-) -> DataFrame:
-    """Lines that do not fit ``layout``, as (path, line_no, value).
-
-    The layout test runs before the lines are joined to their file ranges,
-    so only bad lines take part in that join.
-    """
-    lines = read_lines_with_position(spark, logs, root)
-    return lines.where(~fits_layout("value", layout)).select(*QUARANTINE_COLUMNS)
-
-
 def quarantine_unparsed_lines(
     spark: SparkSession,
     logs: str | Sequence[str] | DataFrame,
@@ -44,12 +29,11 @@ def quarantine_unparsed_lines(
     """Write bad lines to ``quarantine_dir`` (Parquet) and, when given, parsed
     good lines to ``parsed_dir``; both are replaced on every run.
 
-    Returns the quarantine table as stored.
+    Both come from one read of the logs. Returns the quarantine table as stored.
     """
-    bad_lines(spark, logs, root, layout).write.mode("overwrite").parquet(quarantine_dir)
+    lines = read_lines_with_position(spark, logs, root)
+    bad = unparsed_lines(lines, layout=layout).select(*QUARANTINE_COLUMNS)
+    bad.write.mode("overwrite").parquet(quarantine_dir)
     if parsed_dir is not None:
-        # Good lines need no position, so a narrow input may be spread first.
-        parse_access_lines(log_lines(spark, logs), layout=layout).write.mode(
-            "overwrite"
-        ).parquet(parsed_dir)
+        parse_access_lines(lines, layout=layout).write.mode("overwrite").parquet(parsed_dir)
     return spark.read.parquet(quarantine_dir).select(*QUARANTINE_COLUMNS)

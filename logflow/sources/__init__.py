@@ -4,14 +4,14 @@ from logflow.sources.logs import (
     LINE_SEP,
     ROTATED_ACCESS_LOGS,
     archive_folder,
-    line_number,
+    numbered_lines,
     read_archive_day,
+    read_archive_range,
     read_gzip_log,
     read_lines_with_position,
     read_log_lines,
     read_rotated_logs,
     rotated_logs_pattern,
-    scan_ranges,
 )
 from logflow.sources.tables import (
     LOG_RECORD_COLUMNS,
@@ -27,15 +27,15 @@ __all__ = [
     "ROTATED_ACCESS_LOGS",
     "access_line_values",
     "archive_folder",
-    "line_number",
     "log_records",
+    "numbered_lines",
     "read_archive_day",
+    "read_archive_range",
     "read_gzip_log",
     "read_lines_with_position",
     "read_log_lines",
     "read_rotated_logs",
     "read_table",
     "rotated_logs_pattern",
-    "scan_ranges",
     "table_path",
 ]

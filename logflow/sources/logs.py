@@ -23,9 +23,11 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logflow.sources.staging import stored
+
 # Only a line feed ends a line.
 LINE_SEP = "\n"
 
@@ -122,6 +124,24 @@ def read_archive_day(
     return read_log_tree(spark, archive_folder(root, day, host))
 
 
+def read_archive_range(
+    spark: SparkSession, root: str, days: Sequence[dt.date | str], hosts: Sequence[str]
+) -> DataFrame:
+    """All files that the given hosts wrote for the given days: ``log_day``, ``host`` and ``value``.
+
+    Selection is by folder alone. A day and host without files add nothing,
+    and naming one twice changes nothing; a selection without any file raises
+    ``PATH_NOT_FOUND``.
+    """
+    day_folders = ",".join(sorted({f"{_day(day):%Y/%m/%d}" for day in days}))
+    host_folders = ",".join(sorted({re.sub(r"([\\*?\[\]{},])", r"\\\1", host) for host in hosts}))
+    lines = read_log_lines(spark, f"{root.rstrip('/')}/{{{day_folders}}}/access/{{{host_folders}}}/*")
+    folder = F.split(F.col("_metadata.file_path"), "/")
+    day = F.concat_ws("-", *(F.element_at(folder, i) for i in (-6, -5, -4)))
+    host = F.url_decode(F.replace(F.element_at(folder, -2), F.lit("+"), F.lit("%2B")))
+    return lines.select(day.cast("date").alias("log_day"), host.alias("host"), "value")
+
+
 def read_gzip_log(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Lines of one gzip-compressed log.
 
@@ -138,47 +158,34 @@ def log_lines(spark: SparkSession, logs: str | Sequence[str] | DataFrame) -> Dat
     return logs if isinstance(logs, DataFrame) else read_log_lines(spark, logs)
 
 
-def scan_ranges(spark: SparkSession, logs: str | Sequence[str] | DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lines tagged with the file range that read them, and a table of those ranges.
-
-    Spark's text source does not number lines, and a plain file may be split
-    into several ranges read by different tasks. Within one task the lines of
-    a range come in file order, so a row index taken right at the scan
-    (``monotonically_increasing_id``) orders the lines of each range. Returns:
+def numbered_lines(spark: SparkSession, logs: str | Sequence[str] | DataFrame) -> DataFrame:
+    """Every line with its file and its position there: ``_file`` (URI), ``line_no`` (from 1), ``value``.
 
-    * ``lines``: ``_file``, ``_block`` (start of the range), ``_rid`` (row index,
-      increasing along the range) and ``value``;
-    * ``ranges``: one row per file range with ``_first`` (its first ``_rid``),
-      ``_n`` (its line count) and ``_before`` (lines of the file in earlier
-      ranges). It comes from a small aggregate; the lines are not shuffled.
+    Spark's text source does not number lines, and how it cuts files into
+    ranges may change from one scan to the next. So the logs are read once, and
+    each line is stored with the range it came from and a row index that grows
+    along the range. Ranges are counted from those stored rows: only the table
+    of ranges is shuffled, never the lines. The stored lines can be read by
+    many tasks, also those of a large gzip file.
 
     ``logs`` is paths or globs, or a DataFrame straight from a text read
     (such as :func:`read_rotated_logs`), whose file metadata is used.
     """
-    lines = log_lines(spark, logs).select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
-        F.col("value"),
+    lines = stored(
+        log_lines(spark, logs).select(
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_rid"),
+            F.col("value"),
+        )
     )
-    counts = lines.groupBy("_file", "_block").agg(
-        F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    counts = lines.groupBy("_file", "_block").agg(F.min("_rid").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    ranges = counts.select("_file", "_block", (before + 1 - F.col("_first")).alias("_shift"))
+    return lines.join(ranges, ["_file", "_block"]).select(
+        "_file", (F.col("_rid") + F.col("_shift")).alias("line_no"), "value"
     )
-    per_file = Window.partitionBy("_file").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranges = counts.select(
-        "_file", "_block", "_first", "_n", F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_before")
-    )
-    return lines, ranges
-
-
-def line_number(lines: DataFrame, ranges: DataFrame) -> DataFrame:
-    """``lines`` (from :func:`scan_ranges`, possibly filtered) with ``line_no``, 1-based in its file."""
-    joined = lines.join(ranges.select("_file", "_block", "_first", "_before"), ["_file", "_block"])
-    return joined.withColumn(
-        "line_no", F.col("_before") + F.col("_rid") - F.col("_first") + 1
-    ).drop("_first", "_before")
 
 
 def read_lines_with_position(
@@ -186,27 +193,20 @@ def read_lines_with_position(
     logs: str | Sequence[str] | DataFrame,
     root: str | None = None,
 ) -> DataFrame:
-    """Lines with the file they come from and their 1-based position in it.
+    """Lines with the file they come from and their 1-based position in it (:func:`numbered_lines`).
 
     Columns: ``path`` (relative to ``root`` when given, else the file URI),
     ``line_no`` and ``value``.
-
-    Line numbers come from :func:`scan_ranges`: a running sum over the ranges
-    of a file gives each range's first line number. Only the per-range table
-    is shuffled, never the lines; the join of lines to ranges is left to the
-    planner, which broadcasts the range table at run time when it is small.
-    Filters on ``value`` applied to the result run before that join.
     """
-    lines, ranges = scan_ranges(spark, logs)
-    return line_number(lines, ranges).select(
-        relative_path(F.col("_file"), root).alias("path"), "line_no", "value"
-    )
+    return numbered_lines(spark, logs).select(relative_path(F.col("_file"), root).alias("path"), "line_no", "value")
 
 
-def relative_path(file_uri, root: str | None):
-    """The part of a file URI below ``root`` (the URI itself when ``root`` is None)."""
+def relative_path(file_uri: Column, root: str | None) -> Column:
+    """The part of a file URI below ``root``, decoded; the URI itself when ``root`` is None or elsewhere."""
     if root is None:
         return file_uri
     root_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
-    pattern = "^[^/]*(?://[^/]*)?" + re.escape(root_path) + "/(.*)$"
-    return F.regexp_extract(file_uri, pattern, 1)
+    # A plus sign stands for itself in a path, unlike in a query string.
+    path = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
+    below = F.regexp_extract(path, "(?s)^[^/]*(?://[^/]*)?" + re.escape(root_path) + "/(.*)$", 1)
+    return F.when(below != "", below).otherwise(file_uri)

@@ -36,13 +36,14 @@ def test_late_lines_across_file_ranges_match_brute_force(spark, workdir):
             t += dt.timedelta(seconds=rng.randint(0, 5))
             r = rng.random()
             times.append(None if r < 0.02 else t - dt.timedelta(seconds=rng.randint(1, 1800)) if r < 0.06 else t)
-        files[f"logs/access.log-{f}"] = times
-        write_lines(f"{workdir}/logs/access.log-{f}", [_line(x) for x in times] + ["not a log line"])
+        path = f"logs/access.log-{f}" + (".gz" if f == 2 else "")
+        files[path] = times
+        write_lines(f"{workdir}/{path}", [_line(x) for x in times] + ["not a log line"], compressed=path.endswith(".gz"))
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(32 * 1024))
     try:
-        for tolerance in (0, 600):
-            df = late_lines(spark, f"{workdir}/logs/access.log-*", root=workdir, tolerance_seconds=tolerance)
+        for tolerance, chunk in ((0, 700), (600, 10**6)):
+            df = late_lines(spark, f"{workdir}/logs/access.log-*", root=workdir, tolerance_seconds=tolerance, chunk_lines=chunk)
             got = sorted(tuple(r) for r in df.collect())
             assert got == brute_force(files, tolerance)
             assert len(got) > 0
