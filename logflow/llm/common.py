@@ -1,13 +1,14 @@
-"""What the text jobs share: words, learning folds and stored intermediate results."""
+"""What the text jobs share: words, shingles and learning folds, and stored intermediate results."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.sources.staging import stored
+
+__all__ = ["fold", "read_table", "shingles", "stored", "words"]
+
 #: ASCII white space, the only separator between words.
 WHITESPACE = r"[\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -28,31 +29,6 @@ def fold(doc_id: Column, folds: int = 5) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the driver and all executors share, from ``spark.checkpoint.dir``.
-
-    Only a local session, whose tasks run on this machine, may leave it unset.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    return folder.rstrip("/")
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet in the shared folder and read again.
-
-    Later steps then read finished files: they neither repeat the work above
-    nor depend on the executors that did it.
-    """
-    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def shingles(words_col: str, make, width: int = 5) -> Column:
     """``make`` applied to each run of ``width`` words; shorter texts are one run, empty ones none.
 
