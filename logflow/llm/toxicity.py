@@ -3,13 +3,17 @@
 The kernel compares two words by the four-character subsequences they share,
 within six characters and weighted down for each character skipped. An insult
 with inserted characters or another ending therefore stays close to the plain
-one. A text is the mean of its words in the kernel's feature space.
+one. A passage is the sum of its words in the kernel's feature space, and a text
+is as toxic as its most toxic passage, however much clean text surrounds it.
 
 Landmarks are the words most tied to toxic texts in a bounded sample of the
 labelled ones. Comparing texts with the landmarks alone (Nyström's method)
 turns the kernel machine into a linear one with as many weights. Since the
 kernel is a sum over subsequences, the fitted machine is then written out as
 one weight for each subsequence, and scoring takes one pass over the words.
+
+Labels are for whole texts. Learning therefore takes turns: the machine picks
+the most toxic passage of each text and is then fitted to the picked ones.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from .hashing import Words, slices
 
 #: Learning uses at most about so many labelled texts, chosen by the hash of their ids, and so many landmarks.
 MAX_SAMPLE, MAX_LANDMARKS = 8000, 300
+#: Words in a passage, and how often passages are picked and learned from.
+PASSAGE, ROUNDS = 50, 4
 DECAY = 0.5
 _SPAN, _LENGTH = 6, 4
 _TABLE_BITS = 22
@@ -80,44 +86,70 @@ def _landmark_features(landmarks: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return slots, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _word_shares(own: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's text, and its share in that text's mean. A word repeated at once counts once."""
-    text = np.repeat(np.arange(len(own.bounds) - 1), np.diff(own.bounds))
+def _top_passages(own: Words, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The value of each text's highest passage, 0 without words, and the words of these passages with their texts.
+
+    Every run of ``PASSAGE`` words is a passage, and so is a shorter text as a
+    whole. A word repeated at once counts once.
+    """
+    _, first, which = np.unique(own.hashes, return_index=True, return_inverse=True)
+    values = _word_sums(own.data, own.starts[first], own.ends[first], table)[which]
+    n = len(own.bounds) - 1
+    text = np.repeat(np.arange(n), np.diff(own.bounds))
     fresh = np.ones(len(text), bool)
     fresh[1:] = (own.hashes[1:] != own.hashes[:-1]) | (text[1:] != text[:-1])
-    return text, fresh / np.maximum(np.bincount(text, fresh, len(own.bounds) - 1), 1)[text]
-
-
-def _kernel_rows(landmarks: list[str]):
-    """Turns labelled texts into their mean kernel values with every landmark."""
+    counted = np.flatnonzero(fresh)
+    text = text[counted]
+    bounds = np.searchsorted(text, np.arange(n + 1))
+    sums = np.concatenate([[0.0], np.cumsum(values[counted])])
+
+    begin = np.arange(len(text))
+    end = np.minimum(begin + PASSAGE, bounds[text + 1])
+    passage = (end - begin == PASSAGE) | (begin == bounds[text])
+    begin, end, text = begin[passage], end[passage], text[passage]
+    totals = sums[end] - sums[begin]
+    best = np.full(n, -np.inf)
+    np.maximum.at(best, text, totals)
+    highest = np.flatnonzero(totals == best[text])
+    highest = highest[np.unique(text[highest], return_index=True)[1]]
+    lengths = end[highest] - begin[highest]
+    inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    chosen = counted[np.repeat(begin[highest], lengths) + inside]
+    return np.where(np.isfinite(best), best, 0.0) / PASSAGE, chosen, np.repeat(text[highest], lengths)
+
+
+def _kernel_rows(landmarks: list[str], weights: np.ndarray):
+    """Turns labelled texts into the kernel values of their highest passage by ``weights`` with every landmark."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, vectors = _landmark_features(landmarks)
         column = np.full(1 << _TABLE_BITS, -1, np.int32)
         column[slots] = np.arange(len(slots))
+        table = np.zeros(1 << _TABLE_BITS, np.float32)
+        table[slots] = weights
         for part in slices(batches, _BYTES_AT_ONCE // 5, "text"):
             own = Words(part["text"])
-            text, share = _word_shares(own)
-            norm = np.zeros(len(own.starts))
+            _, chosen, text = _top_passages(own, table)
+            norm = np.zeros(len(chosen))
             kept = []
-            for word, slot, weight in _subsequences(own.data, own.starts, own.ends):
+            for word, slot, weight in _subsequences(own.data, own.starts[chosen], own.ends[chosen]):
                 norm += np.bincount(word, minlength=len(norm)) * weight**2
                 hit = column[slot] >= 0
                 kept.append((word[hit], column[slot[hit]], np.full(hit.sum(), weight)))
             means = np.zeros((len(part), len(slots)))
             for word, slot, weight in kept:
-                np.add.at(means, (text[word], slot), share[word] * weight / np.sqrt(norm[word]))
-            kernel = means @ vectors.T
+                np.add.at(means, (text[word], slot), weight / np.sqrt(norm[word]) / PASSAGE)
+            kernel = (means @ vectors.T).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
-                [part["toxic"], pa.array(list(kernel), pa.list_(pa.float64()))], ["toxic", "kernel"]
+                [part["toxic"], pa.array(list(kernel), pa.list_(pa.float32()))], ["toxic", "kernel"]
             )
 
     return rows
 
 
-def _fit_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 30) -> tuple[np.ndarray, float]:
+def _fit_machine(x: np.ndarray, y: np.ndarray, penalty: float = 3e-4, steps: int = 30) -> tuple[np.ndarray, float]:
     """A linear support vector machine with squared hinge loss, by Newton's method; classes weigh the same."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     sign = np.where(y, 1.0, -1.0)
     weight = np.where(y, 0.5 / max(y.sum(), 1), 0.5 / max((~y).sum(), 1))
     w = np.zeros(x.shape[1])
@@ -125,8 +157,12 @@ def _fit_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int
     ridge[-1, -1] = 1e-9
     for _ in range(steps):
         active = sign * (x @ w) < 1
-        xa, wa = x[active], weight[active]
-        new = np.linalg.solve((xa * wa[:, None]).T @ xa + ridge, xa.T @ (wa * sign[active]))
+        curve, pull = ridge.copy(), np.zeros(len(w))
+        for rows in np.array_split(np.flatnonzero(active), 1 + len(x) // 4096):
+            xa = x[rows].astype(float)
+            curve += (xa * weight[rows, None]).T @ xa
+            pull += xa.T @ (weight[rows] * sign[rows])
+        new = np.linalg.solve(curve, pull)
         if np.allclose(new, w, atol=1e-9):
             break
         w = new
@@ -145,7 +181,7 @@ def _calibrate(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 class ToxicityModel:
-    """Weights of subsequences; ``score`` adds them up over a text's words."""
+    """Weights of subsequences; ``score`` adds them up over the words of each passage."""
 
     def __init__(self, slots: np.ndarray, weights: np.ndarray, slope: float, offset: float) -> None:
         self.slots, self.weights, self.slope, self.offset = slots, weights, slope, offset
@@ -163,11 +199,7 @@ class ToxicityModel:
             table[slots] = weights
 
             for part in slices(batches, _BYTES_AT_ONCE, text_col):
-                own = Words(part[text_col])
-                _, first, which = np.unique(own.hashes, return_index=True, return_inverse=True)
-                values = _word_sums(own.data, own.starts[first], own.ends[first], table)[which]
-                text, share = _word_shares(own)
-                margin = slope * np.bincount(text, values * share, len(part)) + offset
+                margin = slope * _top_passages(Words(part[text_col]), table)[0] + offset
                 probability = pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
                 yield pa.RecordBatch.from_arrays(
                     [*(part[f.name] for f in kept), probability], [*(f.name for f in kept), "toxicity"]
@@ -197,24 +229,37 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
         .where(F.length("word") < 100)
-        .orderBy(tie.desc(), "word")
+        .select("word", tie.alias("tie"))
+        .orderBy(F.desc("tie"), "word")
         .limit(MAX_LANDMARKS)
+        .collect()
     )
-    landmarks = [row.word for row in landmarks.collect()]
-    rows = sample.mapInArrow(_kernel_rows(landmarks), "toxic int, kernel array<double>").toPandas()
-    kernel, toxic = np.stack(rows.kernel), rows.toxic.to_numpy() == 1
+    ties = np.array([row.tie for row in landmarks])
+    landmarks = [row.word for row in landmarks]
 
     slots, vectors = _landmark_features(landmarks)
     values, basis = np.linalg.eigh(vectors.astype(float) @ vectors.T)
     basis = basis[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
+    basis = basis.astype(np.float32)
     # Texts without any likeness to a landmark, empty ones included, aren't toxic; a tenth more rows say so.
-    unlike = 1 + len(kernel) // 10
-    kernel, toxic = np.vstack([kernel, np.zeros((unlike, len(landmarks)))]), np.append(toxic, np.zeros(unlike, bool))
-    mapped = kernel @ basis
-    size = np.sqrt((mapped**2).sum(axis=1).mean()) or 1.0
-    w, bias = _fit_machine(mapped / size, toxic)
-    slope, offset = _calibrate(mapped @ w / size + bias, toxic)
-    return ToxicityModel(slots, vectors.T @ (basis @ w) / size, slope, offset + slope * bias)
+    unlike = np.zeros((1 + sample.count() // 10, basis.shape[1]), np.float32)
+    weights, clean = vectors.T @ np.maximum(ties, 0.0) ** 2, [unlike]
+    for turn in range(ROUNDS + 1):
+        rows = sample.mapInArrow(_kernel_rows(landmarks, weights), "toxic int, kernel array<float>").toArrow()
+        toxic = rows["toxic"].to_numpy() == 1
+        mapped = rows["kernel"].combine_chunks().flatten().to_numpy().reshape(len(toxic), -1) @ basis
+        if turn == ROUNDS:
+            break
+        # All passages of a clean text are clean, so those of earlier turns stay.
+        clean.append(mapped[~toxic])
+        known = np.vstack([mapped[toxic], *clean])
+        size = float(np.sqrt(np.einsum("ij,ij->", known, known) / len(known))) or 1.0
+        known /= size
+        w, _ = _fit_machine(known, np.arange(len(known)) < toxic.sum())
+        weights = vectors.T @ (basis @ w) / size
+    margin = np.append(mapped @ w / size, np.zeros(len(unlike)))
+    slope, offset = _calibrate(margin, np.append(toxic, np.zeros(len(unlike), bool)))
+    return ToxicityModel(slots, weights, slope, offset)
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

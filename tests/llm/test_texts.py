@@ -81,6 +81,23 @@ def test_toxicity_tolerates_inserted_characters(spark):
     assert got[0] < 0.5 and got[3] < 0.5 and got[4] < 0.5 and got[1] > 0.5 and got[2] > 0.5
 
 
+def test_toxic_passages_count_in_long_clean_texts(spark):
+    rng = random.Random(4)
+    calm = ["".join(rng.choices(["th", "er", "on", "an", "re", "st"], k=3)) for _ in range(300)]
+    # "blorvag" and "snikfud" are made-up insults.
+    insults = ["blorvag", "snikfud"]
+    rows = []
+    for i in range(400):
+        text = rng.choices(calm, k=rng.choice([30, 300]))
+        at = rng.randrange(len(text))
+        rows.append((i, " ".join(text[:at] + (insults if i % 4 == 0 else []) + text[at:]), int(i % 4 == 0)))
+    model = fit_toxicity(spark.createDataFrame(rows, f"{DOCS}, toxic int"))
+    long = rng.choices(calm, k=4000)
+    texts = [" ".join(long)] + [" ".join(long[:at] + insults + long[at:]) for at in (0, 10, 2017, 4000)]
+    got = {r.doc_id: r.toxicity for r in model.score(docs(spark, texts)).collect()}
+    assert got[0] < 0.5 and all(got[i] > 0.5 for i in range(1, 5)), got
+
+
 def test_quality_rules_separate_noise(spark):
     rows = [(i, "### " * 20 if i % 3 == 0 else f"plain words of text {i}, and more.", int(i % 3 > 0)) for i in range(90)]
     labelled = spark.createDataFrame(rows, f"{DOCS}, quality int")
