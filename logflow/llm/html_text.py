@@ -21,6 +21,8 @@ from .common import read_table
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript template iframe noembed noframes xmp".split())
 HIDDEN = RAW - {"textarea", "xmp"} | set("head datalist object audio video canvas svg".split())
+#: What can stand in a head; any other tag, and any text, ends it.
+IN_HEAD = set("base link meta title style script noscript noframes template".split())
 #: Blocks with a blank line around them, and those that only begin a line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCKS = SPACED | set(
@@ -39,7 +41,6 @@ IMPLIED_ENDS = {
     "thead": ({"thead", "tbody", "tfoot"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
     "option": ({"option"}, {"select"}),
-    "body": ({"head"}, {"html"}),
 }
 _PIECES = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _UNSEEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*[\"']?true", re.I)
@@ -66,10 +67,16 @@ def parse(html: str) -> Element:
             if stack[i].tag in scope:
                 return
 
+    def end_head() -> None:
+        if stack[-1].tag == "head":
+            stack.pop()
+
     while at < len(html):
         piece = _PIECES.search(html, at)
         text = html[at : piece.start() if piece else len(html)]
         if text:
+            if text.strip():
+                end_head()
             stack[-1].children.append(unescape(text))
         if not piece:
             break
@@ -81,6 +88,8 @@ def parse(html: str) -> Element:
         if end:
             close({tag}, {"table"} if tag not in ("table", "body", "html") else set())
             continue
+        if tag not in IN_HEAD:
+            end_head()
         if tag in IMPLIED_ENDS:
             close(*IMPLIED_ENDS[tag])
         elif tag in BLOCKS:

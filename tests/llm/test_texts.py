@@ -129,3 +129,9 @@ def test_pages():
     assert visible_text("<table><tr><td>long<td>1<tr><td>b<td>22</table>") == "long  1\nb     22"
     assert visible_text(None) == visible_text("") == visible_text("<p") .replace("<p", "") == ""
     assert visible_text("<div>" * 3000 + "deep").strip() == "deep"
+
+
+def test_an_open_head_ends_where_the_page_begins():
+    assert visible_text("<head><title>T</title>\n<meta charset=x><p>Hello<p>you") == "Hello\n\nyou"
+    assert visible_text("<head><style>a{}</style>Hello <b>you</b>") == "Hello you"
+    assert visible_text("<html><head><title>T</title></head><body>Hello</body></html>") == "Hello"
