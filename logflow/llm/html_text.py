@@ -43,8 +43,27 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
 }
 _PIECES = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_UNSEEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*[\"']?true", re.I)
-_START = re.compile(r"\bstart\s*=\s*[\"']?(\d{1,9})", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/>=][^\s/>=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
+
+
+def attribute_values(attributes: str) -> dict[str, str]:
+    """The attributes of a tag by their lower-cased names; the first of a name counts."""
+    values: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), unescape(value[1:-1] if value[:1] in ("'", '"') else value))
+    return values
+
+
+def unseen(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element on the screen."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values = attribute_values(attributes)
+    found = sorted(_STYLE.findall(values.get("style", "")), key=lambda rule: bool(rule[2]))
+    style = {name.lower(): value.lower() for name, value, _ in found}
+    return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
 
 
 class Element:
@@ -99,7 +118,7 @@ def parse(html: str) -> Element:
             closing = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             element.children.append(html[at : closing.start() if closing else len(html)])
             at = closing.end() if closing else len(html)
-        if tag not in HIDDEN and not _UNSEEN.search(attributes):
+        if tag not in HIDDEN and not unseen(attributes):
             stack[-1].children.append(element)
         if tag not in VOID and tag not in RAW and not attributes.endswith("/"):
             stack.append(element)
@@ -172,7 +191,8 @@ def _table(table: Element) -> list[str]:
 
 
 def _walk(element: Element, out: _Lines, depth: int = 0) -> None:
-    number = int(m[1]) if (m := _START.search(element.attributes)) else 1
+    start = attribute_values(element.attributes).get("start", "") if element.tag == "ol" else ""
+    number = int(m[0]) if (m := re.match(r"\s*[0-9]{1,9}", start)) else 1
     for child in element.children:
         if isinstance(child, str):
             if element.tag == "pre":

@@ -135,3 +135,11 @@ def test_an_open_head_ends_where_the_page_begins():
     assert visible_text("<head><title>T</title>\n<meta charset=x><p>Hello<p>you") == "Hello\n\nyou"
     assert visible_text("<head><style>a{}</style>Hello <b>you</b>") == "Hello you"
     assert visible_text("<html><head><title>T</title></head><body>Hello</body></html>") == "Hello"
+
+
+def test_only_hiding_attributes_hide():
+    for shown in ('title="a hidden gem"', 'class="nav hidden md:flex"', 'aria-hidden="true"', "data-x='display:none'", 'style="color:red"'):
+        assert visible_text(f"<div {shown}>text</div>") == "text", shown
+    for hiding in ("hidden", 'class=a HIDDEN=""', "style='color:red; Display : none'", 'style="visibility:hidden!important"', "style=display:none"):
+        assert visible_text(f"a<div {hiding}>text</div>") == "a", hiding
+    assert visible_text('<ol title="start=7" start="3"><li>a</ol>') == "3. a"
