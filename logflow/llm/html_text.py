@@ -126,14 +126,17 @@ def parse(html: str) -> Element:
 
 
 class _Lines:
-    """Text under construction: lines, and how many line breaks must come before the next word."""
+    """Text under construction: lines, and how many line breaks must come before the next word.
+
+    ``feeds`` counts the line feeds of preformatted text since its last line with characters.
+    """
 
     def __init__(self) -> None:
         self.lines: list[str] = [""]
-        self.breaks = 0
+        self.breaks = self.feeds = 0
 
     def end_line(self, breaks: int = 1) -> None:
-        self.breaks = max(self.breaks, breaks)
+        self.breaks, self.feeds = max(self.breaks, breaks), 0
 
     def write(self, text: str) -> None:
         if self.breaks and text:
@@ -150,6 +153,16 @@ class _Lines:
         elif text and not self.breaks and self.lines[-1] and self.lines[-1][-1] != " ":
             self.lines[-1] += " "
 
+    def preformatted(self, text: str) -> None:
+        """Text with its own line feeds and spaces; line feeds at either end of a block don't show."""
+        for i, line in enumerate(text.split("\n")):
+            self.feeds += i > 0
+            if line:
+                if not self.breaks and any(self.lines):
+                    self.lines += [""] * self.feeds
+                self.write(line)
+                self.feeds = 0
+
     def block(self, lines: list[str], first: str = "", rest: str = "") -> None:
         for i, line in enumerate(lines):
             self.end_line()
@@ -162,7 +175,7 @@ class _Lines:
         return lines
 
 
-def _table(table: Element) -> list[str]:
+def _table(table: Element, pre: bool) -> list[str]:
     """The rows of a table, its cells aligned; cells of several lines stay side by side."""
     rows, captions, groups = [], [], [table]
     while groups:
@@ -172,11 +185,11 @@ def _table(table: Element) -> list[str]:
                 captions += [child.strip()] if child.strip() else []
             elif child.tag == "tr":
                 cells = [c for c in child.children if isinstance(c, Element) or c.strip()]
-                rows.append([render(c) if isinstance(c, Element) else c.split("\n") for c in cells])
+                rows.append([render(c, pre) if isinstance(c, Element) else c.split("\n") for c in cells])
             elif child.tag in ("thead", "tbody", "tfoot", "colgroup"):
                 groups.append(child)
             else:
-                captions += render(child)
+                captions += render(child, pre)
     widths: list[int] = []
     for row in rows:
         for i, cell in enumerate(row):
@@ -190,36 +203,39 @@ def _table(table: Element) -> list[str]:
     return lines
 
 
-def _walk(element: Element, out: _Lines, depth: int = 0) -> None:
+def _walk(element: Element, out: _Lines, pre: bool, depth: int = 0) -> None:
+    pre = pre or element.tag == "pre"
     start = attribute_values(element.attributes).get("start", "") if element.tag == "ol" else ""
     number = int(m[0]) if (m := re.match(r"\s*[0-9]{1,9}", start)) else 1
     for child in element.children:
         if isinstance(child, str):
-            if element.tag == "pre":
-                out.block(child.strip("\n").split("\n"))
-            else:
-                out.words(child)
+            (out.preformatted if pre else out.words)(child)
             continue
         tag = child.tag
+        if tag == "br" and pre:
+            out.preformatted("\n")
+            continue
         if tag == "br":
             out.write("")
             out.lines.append("")
             continue
         breaks = 2 if tag in SPACED else 1 if tag in BLOCKS else 0
-        out.end_line(breaks)
+        if breaks:
+            out.end_line(breaks)
         if tag == "table":
-            out.block(_table(child))
+            out.block(_table(child, pre))
         elif tag == "li":
             mark = f"{number}. " if element.tag == "ol" else "- "
             number += 1
-            out.block(render(child) or [""], mark, " " * len(mark))
+            out.block(render(child, pre) or [""], mark, " " * len(mark))
         elif tag in ("dd", "blockquote"):
-            out.block(render(child), "  ", "  ")
+            out.block(render(child, pre), "  ", "  ")
         elif depth > 200:  # deeper inline nesting shows nothing new; keep its text without recursion
-            out.words(_flat(child))
+            (out.preformatted if pre else out.words)(_flat(child))
         else:
-            _walk(child, out, depth + 1)
-        out.end_line(breaks)
+            _walk(child, out, pre, depth + 1)
+        if breaks:
+            out.end_line(breaks)
 
 
 def _flat(element: Element) -> str:
@@ -233,10 +249,10 @@ def _flat(element: Element) -> str:
     return " ".join(texts)
 
 
-def render(element: Element) -> list[str]:
-    """The lines of text that an element shows."""
+def render(element: Element, pre: bool = False) -> list[str]:
+    """The lines of text that an element shows; ``pre`` if it stands in preformatted text."""
     out = _Lines()
-    _walk(element, out)
+    _walk(element, out, pre)
     return out.finished()
 
 

@@ -143,3 +143,9 @@ def test_only_hiding_attributes_hide():
     for hiding in ("hidden", 'class=a HIDDEN=""', "style='color:red; Display : none'", 'style="visibility:hidden!important"', "style=display:none"):
         assert visible_text(f"a<div {hiding}>text</div>") == "a", hiding
     assert visible_text('<ol title="start=7" start="3"><li>a</ol>') == "3. a"
+
+
+def test_code_keeps_its_lines_and_indents():
+    code = "<p>a</p><pre><code>\n<b>def</b> f():\n    return  <i>1</i>\n\nf()\n</code></pre><p>b  c</p>"
+    assert visible_text(code) == "a\n\ndef f():\n    return  1\n\nf()\n\nb c"
+    assert visible_text("<pre>\n  x\n   y<br>z\n</pre>w") == "  x\n   y\nz\n\nw"
