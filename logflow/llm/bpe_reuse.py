@@ -3,9 +3,10 @@
 Texts are cut where their content says so, at ASCII white space and between a
 letter and a stop mark, and each chunk is known by a rolling hash of its bytes. A chunk that any texts of a task
 share is encoded and decoded once and then looked up. Whether two chunks may be
-joined depends on the characters that meet: the first pair of each kind is also
-encoded as one piece. Where that differs from the two chunks' own results, they
-are merged into one chunk and encoded again, until all joins agree.
+joined is taken to depend on the two bytes that meet: the first pair of each
+kind is also encoded as one piece. Where that differs from the two chunks' own
+results, every text with such a pair is encoded as a whole. This is exact for
+vocabularies that never form a token across these cuts.
 """
 
 from __future__ import annotations
