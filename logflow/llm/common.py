@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logflow.sources.staging import stored
 
-__all__ = ["fold", "read_table", "shingles", "stored", "words"]
+__all__ = ["fold", "labelled_texts", "read_table", "shingles", "stored", "words"]
 
 #: ASCII white space, the only separator between words.
 WHITESPACE = r"[\x20\x09-\x0D]+"
@@ -29,6 +29,19 @@ def fold(doc_id: Column, folds: int = 5) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """At most about ``most`` labelled texts, stored: ``doc_id``, ``text`` and ``label`` as an integer.
+
+    They are drawn from the table of labels, by the hash of their ids, so only
+    a bounded number of ids travels to the texts and no text is shuffled.
+    """
+    labels = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias(label))
+    share = most / max(labels.count(), 1)
+    if share < 1:
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return stored(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
+
+
 def shingles(words_col: str, make, width: int = 5) -> Column:
     """``make`` applied to each run of ``width`` words; shorter texts are one run, empty ones none.
 

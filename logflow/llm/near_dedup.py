@@ -12,11 +12,12 @@ pair at a similarity of 0.75 has no common key with a chance below 0.0001.
 Documents with equal sets are one class, searched once. The classes under a
 key are first compared with the smallest among them. Members that this leaves
 in different components are then compared with each other, so a large group of
-near copies costs one comparison per member, and still no link is lost. Those
-comparisons first use longer signatures, of 512 symbols, since texts made from
-the same one may be many and yet too different for a link: up to 163 symbols
-may differ, which a pair at a similarity of 0.75 exceeds with a chance of about
-three in a million. Links are confirmed on the full sets.
+near copies costs one comparison per member, and still no link is lost.
+
+Links are confirmed on the full sets. Since texts made from the same one may be
+many and yet too different for a link, pairs first pass a test that no link can
+fail: every shingle flips one of 1024 bits, so at least as many shingles are in
+one set only as there are bits that differ.
 """
 
 from __future__ import annotations
@@ -34,9 +35,8 @@ from .hashing import U64, distinct_sets, mix, shingle_hashes, slices, word_hashe
 
 CHUNKS, SYMBOLS = 7, 4
 _FUNCTIONS = mix(np.arange(100, 100 + CHUNKS * SYMBOLS, dtype=U64)) | U64(1)
-LONG_SYMBOLS, LONG_DISTANCE = 512, 163
-_LONG_FUNCTIONS = mix(np.arange(1000, 1000 + LONG_SYMBOLS, dtype=U64)) | U64(1)
-_LONG_COLUMNS = [f"part_{i}" for i in range(LONG_SYMBOLS // 16)]
+_PARITY_BITS = 1024
+_PARITIES = [f"parity_{i}" for i in range(_PARITY_BITS // 64)]
 _BYTES_AT_ONCE = 2_000_000
 
 
@@ -79,50 +79,31 @@ def _sketcher(width: int):
     return sketch
 
 
-def _long_signer(width: int):
-    """Signatures of symbols of four bits, 16 of them in each column; none for texts without words."""
+def _set_reader(width: int):
+    """Each text's set as an array, and the parity bits of its shingles."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _BYTES_AT_ONCE, "text"):
             sets, bounds = _sets(batch["text"], width)
-            full = np.flatnonzero(np.diff(bounds))
-            if not len(full):
-                continue
-            parts = np.zeros((len(_LONG_COLUMNS), len(full)), U64)
-            for i, function in enumerate(_LONG_FUNCTIONS):
-                symbols = mix(np.minimum.reduceat(sets * function, bounds[:-1][full])) & U64(15)
-                parts[i // 16] |= symbols << U64(i % 16 * 4)
+            row = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            bit = row * _PARITY_BITS + (sets & U64(_PARITY_BITS - 1)).astype(np.int64)
+            odd = np.bincount(bit, minlength=len(batch) * _PARITY_BITS).astype(np.uint8) & 1
+            parities = np.packbits(odd.reshape(len(batch), -1), axis=1).view(np.int64)
+            shingles = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(sets.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(full)), *(pa.array(part.view(np.int64)) for part in parts)], ["doc_id", *_LONG_COLUMNS]
+                [batch["doc_id"], pa.array(np.diff(bounds)), shingles, *(pa.array(p) for p in parities.T)],
+                ["doc_id", "n", "shingles", *_PARITIES],
             )
 
-    return sign
-
-
-def _long_distance() -> Column:
-    """In how many symbols the long signatures of rows ``one`` and ``two`` differ."""
-    distance = F.lit(0)
-    for name in _LONG_COLUMNS:
-        bits = F.col(f"one.{name}").bitwiseXOR(F.col(f"two.{name}"))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        distance = distance + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-    return distance
+    return read
 
 
-def _confirmer(width: int, percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _BYTES_AT_ONCE, "text_a", "text_b"):
-            (left, low), (right, high) = _sets(batch["text_a"], width), _sets(batch["text_b"], width)
-            linked = np.zeros(len(batch), bool)
-            for i in range(len(batch)):
-                a, b = left[low[i] : low[i + 1]], right[high[i] : high[i + 1]]
-                if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
-                    shared = len(np.intersect1d(a, b, assume_unique=True))
-                    linked[i] = 100 * shared >= percent * (len(a) + len(b) - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(linked))
-
-    return confirm
+def _may_link(one: str, two: str, percent: int) -> Column:
+    """False only for rows ``one`` and ``two`` whose sets can't have ``percent`` of their union in common."""
+    apart = F.lit(0)
+    for name in _PARITIES:
+        apart = apart + F.bit_count(F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{two}.{name}")))
+    return apart * (100 + percent) <= (F.col(f"{one}.n") + F.col(f"{two}.n")) * (100 - percent)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -150,15 +131,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     keys = keys.select("doc_id", F.explode("keys").alias("key"))
     leaders = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     shared = stored(keys.join(leaders.where("leader < last").select("key", "leader"), "key"))
-    compared = stored(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"))
+    schema = ", ".join(["doc_id long, n long, shingles array<long>", *(f"{name} long" for name in _PARITIES)])
+    compared = docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_set_reader(width), schema)
+    compared = stored(compared.where("n > 0"))
+    marks = compared.select("doc_id", "n", *_PARITIES)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        a, b = (compared.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-        return stored(pairs.join(a, "a").join(b, "b").mapInArrow(_confirmer(width, percent), "a long, b long"))
+        a, b = (compared.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+        common = F.size(F.array_intersect("set_a", "set_b"))
+        together = F.size("set_a") + F.size("set_b")
+        linked = common * (100 + percent) >= together * percent
+        return stored(pairs.join(a, "a").join(b, "b").where(linked).select("a", "b"))
 
     to_leader = shared.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
     same_id = filled.join(classes, set_cols).where("doc_id <> class_id")
-    links = confirmed(to_leader.distinct()).union(same_id.select("doc_id", "class_id"))
+    near = (
+        to_leader.distinct()
+        .join(marks.alias("one"), F.col("a") == F.col("one.doc_id"))
+        .join(marks.alias("two"), (F.col("b") == F.col("two.doc_id")) & _may_link("one", "two", percent))
+        .select("a", "b")
+    )
+    links = confirmed(near).union(same_id.select("doc_id", "class_id"))
     found = components(links)
 
     member = shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
@@ -166,11 +159,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     )
     apart = member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     member = stored(member.join(apart.where("low < high").select("key"), "key"))
-    schema = ", ".join(["doc_id long", *(f"{name} long" for name in _LONG_COLUMNS)])
-    signed = compared.join(member.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_long_signer(width), schema)
     own_keys = member.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    member = stored(member.join(signed, "doc_id").join(own_keys, "doc_id"))
-    close = (F.col("one.component") < F.col("two.component")) & (_long_distance() <= LONG_DISTANCE)
+    member = stored(member.join(marks, "doc_id").join(own_keys, "doc_id"))
+    close = (F.col("one.component") < F.col("two.component")) & _may_link("one", "two", percent)
     # A pair may share many keys, and is compared at the smallest of them.
     close = close & (F.array_min(F.array_intersect("one.keys", "two.keys")) == F.col("one.key"))
     rest = (

@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import UPPER, fold, read_table, stored
+from .common import UPPER, fold, labelled_texts, read_table, stored
 
 #: Learning uses at most about so many labelled texts, chosen by the hash of their ids.
 MAX_SAMPLE = 50_000
@@ -28,9 +28,12 @@ Rule = tuple[tuple[str, str, float], ...]
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, list[str]]:
-    """``docs`` with the statistics of its texts in place of the text, and their names. Null counts as empty."""
+    """The statistics of the texts in ``docs``, and their names. Null counts as empty.
+
+    The other columns stay together in the struct ``row``, out of the way of the statistics.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    others = [c for c in docs.columns if c != text_col]
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col] or [F.lit(None).alias("nothing")]
 
     def share(of: str) -> Column:
         return (F.col("characters") - F.length(F.translate("text", of, ""))) / F.greatest("characters", F.lit(1))
@@ -55,7 +58,7 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame,
         "exclamations": share("!?"),
         "symbols": share(SYMBOLS),
     }
-    return split.select("row.*", *(c.alias(f"stat_{n}") for n, c in statistics.items())), [f"stat_{n}" for n in statistics]
+    return split.select("row", *(c.alias(n) for n, c in statistics.items())), list(statistics)
 
 
 def tree_rules(description: str, names: list[str]) -> set[Rule]:
@@ -82,26 +85,24 @@ class RuleEnsemble:
         self.rules, self.base = rules, base
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """``docs`` with ``quality``, from 0 to 1, in place of the text."""
-        statistics, names = text_statistics(docs, text_col)
+        """``docs`` with ``quality``, from 0 to 1, in place of the text. A column named ``quality`` is replaced."""
+        statistics, _ = text_statistics(docs, text_col)
         total = F.lit(self.base)
         for rule, weight in self.rules.items():
             total = total + _holds(rule) * weight
-        return statistics.withColumn("quality", 1 / (1 + F.exp(-total))).drop(*names)
+        kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in (text_col, "quality")]
+        return statistics.select(*kept, (1 / (1 + F.exp(-total))).alias("quality"))
 
 
-def fit_quality(labelled: DataFrame) -> RuleEnsemble:
-    """Learns from texts with a ``quality`` label (0 or 1): ``doc_id``, ``text``, ``quality``.
+def fit_quality(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
+    """Learns from the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` marks (``doc_id``, ``quality`` 0 or 1).
 
     Uses at most about ``MAX_SAMPLE`` of them; rows without a label don't
     count. Where all labels agree, so do the scores; without labels they are 0.5.
     """
-    labelled = labelled.where("quality is not null").select("doc_id", "text", F.col("quality").cast("double").alias("label"))
-    share = MAX_SAMPLE / max(labelled.count(), 1)
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    statistics, names = text_statistics(labelled)
-    sample = stored(statistics)
+    labelled = labelled_texts(docs, labels, "quality", MAX_SAMPLE)
+    statistics, names = text_statistics(labelled.select("text", F.col("quality").cast("double").alias("label")))
+    sample = stored(statistics.select("row.label", *names))
     n, good = sample.agg(F.count("*"), F.sum("label")).first()
     if not n or good in (0, n):
         return RuleEnsemble({}, math.log(((good or 0) + 0.5) / (n - (good or 0) + 0.5)))
@@ -127,7 +128,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = fit_quality(docs.join(labels.where(fold(F.col("doc_id")) != 0), "doc_id"))
+    model = fit_quality(docs, labels.where(fold(F.col("doc_id")) != 0))
     return model.score(docs).select(
         "doc_id",
         (fold(F.col("doc_id")) == 0).alias("held_out"),

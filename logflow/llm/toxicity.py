@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import fold, read_table, stored, words
+from .common import fold, labelled_texts, read_table, words
 from .hashing import Words, slices
 
 #: Learning uses at most about so many labelled texts, chosen by the hash of their ids, and so many landmarks.
@@ -209,31 +209,32 @@ class ToxicityModel:
         return docs.mapInArrow(scores, out)
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learns from texts with a ``toxic`` label (0 or 1): ``doc_id``, ``text``, ``toxic``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learns from the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` marks (``doc_id``, ``toxic`` 0 or 1).
 
     Uses at most about ``MAX_SAMPLE`` of them; rows without a label don't
-    count. Without any toxic text, every text scores low.
+    count. Without any toxic text, every text scores low. Where toxic texts
+    hold no word of two characters, all texts score their share.
     """
-    labelled = labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    share = MAX_SAMPLE / max(labelled.count(), 1)
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = stored(labelled)
+    sample = labelled_texts(docs, labels, "toxic", MAX_SAMPLE)
     rate = sample.agg(F.avg("toxic")).first()[0] or 0.0
     if rate in (0.0, 1.0):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 1.0, 6.0 if rate else -6.0)
     tie = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
+    # With its two marks, a word of one character is too short for the kernel.
+    characters = F.octet_length(F.regexp_replace("word", r"\p{Punct}", ""))
     landmarks = (
         sample.select("toxic", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-        .where(F.length("word") < 100)
+        .where((F.length("word") < 100) & (characters >= _LENGTH - 2))
         .select("word", tie.alias("tie"))
         .orderBy(F.desc("tie"), "word")
         .limit(MAX_LANDMARKS)
         .collect()
     )
+    if not landmarks:
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), 1.0, float(np.log(rate / (1 - rate))))
     ties = np.array([row.tie for row in landmarks])
     landmarks = [row.word for row in landmarks]
 
@@ -266,7 +267,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels outside fold 0 (``held_out``)."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels.where(fold(F.col("doc_id")) != 0), "doc_id"))
+    model = fit_toxicity(docs, labels.where(fold(F.col("doc_id")) != 0))
     return model.score(docs).select(
         "doc_id",
         (fold(F.col("doc_id")) == 0).alias("held_out"),

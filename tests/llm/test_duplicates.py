@@ -48,6 +48,21 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert len(set(root.values())) < len(rows)
 
 
+def test_near_duplicates_in_a_crowd_of_texts_too_different_for_a_link(spark):
+    rng = random.Random(7)
+    base = rng.choices(WORDS, k=60)
+    rows = {}
+    for i in range(120):  # every text keeps most of the same one, but few pairs keep enough in common
+        own = list(base)
+        for at in rng.sample(range(60), rng.choice([1, 2, 3, 4])):
+            own[at] = f"new{rng.randrange(4)}"
+        rows[i] = " ".join(own)
+    sets = {i: shingles(t) for i, t in rows.items()}
+    root = smallest_reachable(list(rows), lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
+    got = {r.doc_id: r.component_id for r in near_duplicates(table(spark, rows)).collect()}
+    assert got == root and len(set(root.values())) > 5
+
+
 def test_near_duplicates_of_repeated_missing_and_no_rows(spark):
     long = " ".join(WORDS[:50])
     rows = [(1, long), (1, long), (2, long + " end"), (None, long), (3, None)]

@@ -74,13 +74,29 @@ def test_toxicity_tolerates_inserted_characters(spark):
         (i, " ".join(rng.choices(calm, k=40) + (["blorvag", "snikfud"] if i % 4 == 0 else [])), int(i % 4 == 0))
         for i in range(400)
     ]
-    model = fit_toxicity(spark.createDataFrame(rows, f"{DOCS}, toxic int"))
+    labelled = spark.createDataFrame(rows, f"{DOCS}, toxic int")
+    model = fit_toxicity(labelled, labelled)
     new = " ".join(rng.choices(calm, k=40))
     texts = [new, f"{new} blorvag Snikfud!", f"{new} b.l.o.r.v.a.g snikxfud blor-vags", None, ""]
     got = {r.doc_id: r.toxicity for r in model.score(docs(spark, texts)).collect()}
     assert got[0] < 0.5 and got[3] < 0.5 and got[4] < 0.5 and got[1] > 0.5 and got[2] > 0.5
 
 
+def test_toxicity_scores_are_finite_whatever_words_toxic_texts_hold(spark):
+    rng = random.Random(5)
+    calm = ["".join(rng.choices(["th", "er", "on", "an", "re", "st"], k=3)) for _ in range(300)]
+    # "blorvag" is a made-up insult; "u" is too short to compare.
+    rows = [(i, " ".join(rng.choices(calm, k=40) + (["u", "blorvag"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(400)]
+    labelled = spark.createDataFrame(rows, f"{DOCS}, toxic int")
+    texts = [" ".join(rng.choices(calm, k=40)), "u " + " ".join(rng.choices(calm, k=40)) + " blorvag", "u", None, ""]
+    got = {r.doc_id: r.toxicity for r in fit_toxicity(labelled, labelled).score(docs(spark, texts)).collect()}
+    assert all(0 <= score <= 1 for score in got.values())
+    assert got[0] < 0.5 < got[1] and got[2] < 0.5
+    short = spark.createDataFrame([(i, "u" if i % 4 else ". !", int(i % 4 == 0)) for i in range(40)], f"{DOCS}, toxic int")
+    assert {round(r.toxicity, 6) for r in fit_toxicity(short, short).score(docs(spark, texts)).collect()} == {0.25}
+    assert fit_toxicity(labelled.where("false"), labelled).score(docs(spark, [])).count() == 0
+
+
 def test_toxic_passages_count_in_long_clean_texts(spark):
     rng = random.Random(4)
     calm = ["".join(rng.choices(["th", "er", "on", "an", "re", "st"], k=3)) for _ in range(300)]
@@ -91,7 +107,8 @@ def test_toxic_passages_count_in_long_clean_texts(spark):
         text = rng.choices(calm, k=rng.choice([30, 300]))
         at = rng.randrange(len(text))
         rows.append((i, " ".join(text[:at] + (insults if i % 4 == 0 else []) + text[at:]), int(i % 4 == 0)))
-    model = fit_toxicity(spark.createDataFrame(rows, f"{DOCS}, toxic int"))
+    labelled = spark.createDataFrame(rows, f"{DOCS}, toxic int")
+    model = fit_toxicity(labelled, labelled)
     long = rng.choices(calm, k=4000)
     texts = [" ".join(long)] + [" ".join(long[:at] + insults + long[at:]) for at in (0, 10, 2017, 4000)]
     got = {r.doc_id: r.toxicity for r in model.score(docs(spark, texts)).collect()}
@@ -101,9 +118,14 @@ def test_toxic_passages_count_in_long_clean_texts(spark):
 def test_quality_rules_separate_noise(spark):
     rows = [(i, "### " * 20 if i % 3 == 0 else f"plain words of text {i}, and more.", int(i % 3 > 0)) for i in range(90)]
     labelled = spark.createDataFrame(rows, f"{DOCS}, quality int")
-    got = {r.doc_id: r.quality for r in fit_quality(labelled).score(docs(spark, ["### " * 30, "some new words, here."])).collect()}
-    assert got[0] < 0.3 < got[1]
-    assert fit_quality(labelled.where("false")).score(docs(spark, [None])).first().quality == 0.5
+    new = docs(spark, ["### " * 30, "some new words, here.", None, ""])
+    model = fit_quality(labelled, labelled)
+    got = {r.doc_id: r.quality for r in model.score(new).collect()}
+    assert got[0] < 0.3 < got[1] and got[2] == got[3]
+    # Columns named like the statistics or the score do no harm.
+    clashing = new.selectExpr("doc_id", "text", "'x' AS digits", "'y' AS characters", "5 AS quality")
+    assert {r.doc_id: (r.quality, r.digits, r.characters) for r in model.score(clashing).collect()} == {i: (q, "x", "y") for i, q in got.items()}
+    assert fit_quality(labelled, labelled.where("false")).score(docs(spark, [None])).first().quality == 0.5
 
 
 def test_urls(spark):
