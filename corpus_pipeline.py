@@ -30,11 +30,15 @@ def _texts(numbered: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops texts that are more likely toxic than not, judged by the labelled documents."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    scored = model.score(docs.select(F.struct("*").alias("row"), "text"))
-    return scored.where("toxicity < 0.5").select("row.*")
+    """Drops texts that are more likely toxic than not, judged by the labelled documents.
+
+    Only texts and ids are scored; the few documents to drop are then taken out by id and text.
+    """
+    model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
+    digest = F.xxhash64("text")
+    scored = model.score(docs.select(F.col("doc_id").alias("toxic_id"), digest.alias("toxic_text"), "text"))
+    toxic = stored(scored.where("toxicity >= 0.5").select("toxic_id", "toxic_text").distinct())
+    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["toxic_id"]) & (digest == toxic["toxic_text"]), "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
