@@ -129,16 +129,16 @@ def parse_access_lines(
     n = len(layout.groups)
     v = F.col(value)
     # One regex pass per line: regexp_replace writes every group into one
-    # text joined by the separator, and returns the line unchanged when the
-    # pattern does not match, so "changed" means "fits". A line that already
-    # holds the separator (or a line feed) is tested and cut the exact way.
+    # text joined by the separator, and leaves a line that does not match
+    # without one. A line that already holds the separator (or a line feed) is
+    # tested and cut the exact way.
     joined = F.regexp_replace(v, pattern, _SEP.join(f"${i}" for i in range(1, n + 1)))
     step1 = df.select(*keep, v.alias("_v"), joined.alias("_j"))
-    odd = F.col("_v").contains(_SEP) | F.col("_v").contains("\n")
+    odd = F.lit(n < 2) | F.col("_v").contains(_SEP) | F.col("_v").contains("\n")
     exact = F.array(*[F.regexp_extract("_v", pattern, i) for i in range(1, n + 1)])
     groups = (
         F.when(odd, F.when(F.col("_v").rlike(pattern), exact))
-        .when(F.col("_j") != F.col("_v"), F.split("_j", _SEP, -1))
+        .when(F.col("_j").contains(_SEP), F.split("_j", _SEP, -1))
     )
     # Each step is its own projection; Catalyst does not merge projections
     # when that would evaluate a regex twice.

@@ -33,9 +33,7 @@ Logs = str | Sequence[str] | DataFrame
 def parsed_logs(spark: SparkSession, logs: Logs) -> DataFrame:
     """Parsed rows of ``logs`` (paths or globs, or a DataFrame of lines).
 
-    Parsing costs more than reading, so an input read by fewer tasks than the
-    cluster has cores (a few large gzip files) is spread first; a wide input
-    is parsed where it was read.
+    Lines are parsed where they are read, with no shuffle.
     """
     return parse_access_lines(log_lines(spark, logs))
 
@@ -74,23 +72,30 @@ def visit_export(
     return export_branch(parsed_logs(spark, logs), output_dir, "visits", options)
 
 
-def click_report_gzip(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """The SQL click report over one gzip log, parsed rows kept on disk as ``logs``.
+def click_report_gzip(
+    spark: SparkSession, path: str, partitions: int | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """The SQL click report over one gzip log.
 
-    The file is read by one task and its lines spread over ``partitions``
-    (default: the cluster's parallelism) for parsing.
+    The file is read by one task; ``partitions`` spreads its lines for parsing.
+    With ``store_dir``, the parsed rows are kept there as Parquet behind the
+    table ``logs``, so that later statements don't read the log again.
     """
-    return sql_reports.click_report_sql(spark, read_gzip_log(spark, path, partitions))
+    return sql_reports.click_report_sql(spark, read_gzip_log(spark, path, partitions), store_dir)
 
 
-def status_report_gzip(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """The SQL status report over one gzip log, in method order (lines spread as above)."""
-    return sql_reports.status_report_sql(spark, read_gzip_log(spark, path, partitions))
+def status_report_gzip(
+    spark: SparkSession, path: str, partitions: int | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """The SQL status report over one gzip log, in method order (parameters as above)."""
+    return sql_reports.status_report_sql(spark, read_gzip_log(spark, path, partitions), store_dir)
 
 
-def click_report_archive(spark: SparkSession, root: str, day: dt.date | str, host: str) -> DataFrame:
-    """The SQL click report over every file one host wrote for one day."""
-    return sql_reports.click_report_sql(spark, read_archive_day(spark, root, day, host))
+def click_report_archive(
+    spark: SparkSession, root: str, day: dt.date | str, host: str, store_dir: str | None = None
+) -> DataFrame:
+    """The SQL click report over every file one host wrote for one day (``store_dir`` as above)."""
+    return sql_reports.click_report_sql(spark, read_archive_day(spark, root, day, host), store_dir)
 
 
 def archive_status_report(spark: SparkSession, root: str, day: dt.date | str, host: str) -> DataFrame:

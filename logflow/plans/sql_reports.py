@@ -1,8 +1,8 @@
 """SQL over parsed logs: the table ``logs`` and the reports written against it.
 
-Parsed rows are kept on disk (``DISK_ONLY``) when they are exposed, so every
-later statement over ``logs`` skips reading and parsing the files. Lost blocks
-are recomputed from the lineage, so the table survives losing executors.
+Given a folder, the parsed rows are written there as Parquet first, and every
+statement over ``logs`` reads that folder, not the log files. Without one, each
+statement reads and parses the logs as they are then.
 
 The reports are plain Spark SQL. The log time conversion is a temporary SQL
 function, inlined into the plan like a built-in.
@@ -48,19 +48,27 @@ def register_logs(
     parsed: DataFrame,
     name: str = LOGS_TABLE,
     storage_level: StorageLevel | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Expose parsed rows as the temporary view ``name``.
 
-    Nothing is stored unless ``storage_level`` is given. Spark uses stored rows
-    for every later query with the same plan, which then misses files that have
-    arrived since; call ``release_logs`` before such queries.
+    With ``store_dir``, the rows are written to that folder as Parquet,
+    replacing what an earlier run left there, and the view reads the folder.
+    ``storage_level`` caches them instead. Spark then uses the cached rows for
+    every later query with the same plan, which misses files that have arrived
+    since; call ``release_logs`` before such queries.
 
     A table registered earlier under the same name is released first, so
     re-registering does not pile up cached copies.
     """
     if spark.catalog.tableExists(name) and spark.catalog.isCached(name):
         spark.catalog.uncacheTable(name)
-    table = parsed.persist(storage_level) if storage_level is not None else parsed
+    table = parsed
+    if store_dir is not None:
+        parsed.write.mode("overwrite").parquet(store_dir)
+        table = spark.read.schema(parsed.schema).parquet(store_dir)
+    elif storage_level is not None:
+        table = parsed.persist(storage_level)
     table.createOrReplaceTempView(name)
     return table
 
@@ -79,9 +87,10 @@ def register_parsed_logs(
     name: str = LOGS_TABLE,
     layout: LineLayout = COMBINED_WITH_SUBSCRIBER,
     storage_level: StorageLevel | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Parse raw lines and expose them as the SQL table ``name``."""
-    return register_logs(spark, parse_access_lines(lines, layout=layout), name, storage_level)
+    return register_logs(spark, parse_access_lines(lines, layout=layout), name, storage_level, store_dir)
 
 
 def click_report(spark: SparkSession, table: str = LOGS_TABLE) -> DataFrame:
@@ -95,13 +104,13 @@ def status_report(spark: SparkSession, table: str = LOGS_TABLE) -> DataFrame:
     return spark.sql(STATUS_REPORT_SQL.replace("FROM logs", f"FROM {table}"))
 
 
-def click_report_sql(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Parse ``lines``, expose them as ``logs`` and run the click report."""
-    register_parsed_logs(spark, lines)
+def click_report_sql(spark: SparkSession, lines: DataFrame, store_dir: str | None = None) -> DataFrame:
+    """Parse ``lines``, expose them as ``logs`` (kept in ``store_dir`` if given) and run the click report."""
+    register_parsed_logs(spark, lines, store_dir=store_dir)
     return click_report(spark)
 
 
-def status_report_sql(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Parse ``lines``, expose them as ``logs`` and run the status report."""
-    register_parsed_logs(spark, lines)
+def status_report_sql(spark: SparkSession, lines: DataFrame, store_dir: str | None = None) -> DataFrame:
+    """Parse ``lines``, expose them as ``logs`` (kept in ``store_dir`` if given) and run the status report."""
+    register_parsed_logs(spark, lines, store_dir=store_dir)
     return status_report(spark)

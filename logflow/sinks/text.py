@@ -12,10 +12,11 @@ stays in the parallel job that wrote the parts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logflow.sources.logs import LINE_SEP
 
@@ -79,19 +80,22 @@ def consolidate_text(
 ) -> str:
     """Copy the lines of a text output (``parts_path``) into one file at ``path``.
 
-    The parts stay in place. Lines keep their order within each part, so a
-    record with line breaks inside stays whole. Parts follow each other by
-    name, after the order of the partition column ``order_by`` if one is given.
+    The parts stay in place, and each is copied as it is, so a record with line
+    breaks inside stays whole. Parts follow each other in the order of the
+    partition column ``order_by`` if one is given, else in any order. One task
+    reads and writes every line once; nothing is sorted.
     """
-    parts = spark.read.option("lineSep", line_sep).text(parts_path)
-    order = [order_by] if order_by is not None and order_by in parts.columns else []
-    place = ["_file", "_start", "_line"]
-    lines = parts.select(
-        "value",
-        *order,
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_line"),
-    )
-    one = lines.coalesce(1).sortWithinPartitions(*order, *place).select("value")
-    return write_text_overwrite(one, path, line_sep)
+    # Files are read whole and all by one task. The settings for that live in a session of their own.
+    copier = spark.newSession()
+    copier.conf.set("spark.sql.files.minPartitionNum", "1")
+    copier.conf.set("spark.sql.files.maxPartitionBytes", str(2**62))
+    reader = copier.read.option("lineSep", line_sep)
+    parts = reader.text(parts_path)
+    folders = []
+    if order_by is not None and order_by in parts.columns:
+        found = {m[1] for m in (re.search(f"/{re.escape(order_by)}=([^/]*)/", f) for f in parts.inputFiles()) if m}
+        folders = sorted(found, key=lambda value: (len(value), value) if value.isdigit() else (0, value))
+    lines = parts.select("value")
+    if folders:
+        lines = reduce(DataFrame.union, (reader.text(f"{parts_path.rstrip('/')}/{order_by}={v}") for v in folders))
+    return write_text_overwrite(lines.coalesce(1), path, line_sep)

@@ -152,3 +152,11 @@ def test_export_plan_runs_the_line_pattern_once(spark, workdir):
     # lines holding the separator, inside a CASE branch.
     assert plan.count("regexp_replace(value") == 1
     assert "RLIKE(value" not in plan
+
+
+def test_lines_that_are_not_utf8_are_dropped_or_parsed(spark, workdir):
+    # Made-up lines; the second one has the layout and a broken character in its user agent.
+    with open(f"{workdir}/log", "wb") as f:
+        f.write(b"\x16\x03\xff\xfe garbage\n" + GOLDEN_LOG[2].replace("curl", "cu?l").encode().replace(b"?", b"\xe9", 2) + b"\n")
+    rows = parse_access_lines(spark.read.text(f"{workdir}/log")).collect()
+    assert [r.response_code for r in rows] == ["302"]

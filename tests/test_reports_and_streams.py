@@ -39,6 +39,20 @@ def test_click_report_sql_over_gzip(spark, workdir):
     assert spark.sql("SELECT count(*) FROM logs").first()[0] == 7
 
 
+def test_later_statements_read_the_stored_rows_not_the_log(spark, workdir):
+    path = write_lines(f"{workdir}/access.log-1.gz", GOLDEN_LOG, compressed=True)
+    report = logs.click_report_gzip(spark, path, store_dir=f"{workdir}/parsed")
+    first = sorted(map(tuple, report.collect()))
+    os.rename(path, f"{path}.away")
+    again = spark.sql("SELECT count(*) AS n FROM logs")
+    assert first and sorted(map(tuple, report.collect())) == first and again.first().n == 7
+    assert all("/parsed/" in f for f in spark.table("logs").inputFiles())
+    # A rerun replaces the stored rows.
+    os.rename(f"{path}.away", path)
+    logs.click_report_gzip(spark, path, store_dir=f"{workdir}/parsed")
+    assert spark.table("logs").count() == 7
+
+
 def test_release_logs_drops_table_and_kept_rows(spark, workdir):
     from pyspark import StorageLevel
 
