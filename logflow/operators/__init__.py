@@ -1,5 +1,14 @@
 """DataFrame operators: parsing, identity filters, interactions, reports, CSV."""
 
+from logflow.operators.attribution import banner_recommendations, click_impressions
+from logflow.operators.audience import (
+    address_request_peaks,
+    banner_day_sketches,
+    response_size_percentiles,
+    subscriber_reach,
+    subscriber_retention,
+    weekly_reach,
+)
 from logflow.operators.banners import banner_click_report, banner_click_through, subscriber_sessions, url_parameter
 from logflow.operators.csv_encoding import encode_fields, render_csv_rows
 from logflow.operators.identity import (
@@ -42,6 +51,14 @@ from logflow.operators.reports import (
 )
 
 __all__ = [
+    "address_request_peaks",
+    "banner_day_sketches",
+    "banner_recommendations",
+    "click_impressions",
+    "response_size_percentiles",
+    "subscriber_reach",
+    "subscriber_retention",
+    "weekly_reach",
     "banner_click_report",
     "banner_click_through",
     "subscriber_sessions",

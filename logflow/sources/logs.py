@@ -138,8 +138,13 @@ def read_archive_range(
     lines = read_log_lines(spark, f"{root.rstrip('/')}/{{{day_folders}}}/access/{{{host_folders}}}/*")
     folder = F.split(F.col("_metadata.file_path"), "/")
     day = F.concat_ws("-", *(F.element_at(folder, i) for i in (-6, -5, -4)))
-    host = F.url_decode(F.replace(F.element_at(folder, -2), F.lit("+"), F.lit("%2B")))
-    return lines.select(day.cast("date").alias("log_day"), host.alias("host"), "value")
+    return lines.select(day.cast("date").alias("log_day"), file_host().alias("host"), "value")
+
+
+def file_host() -> Column:
+    """The host that wrote a line, over the rows of a text read: the folder that holds the file."""
+    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
 
 
 def read_gzip_log(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
