@@ -18,10 +18,11 @@ document is only one entry in each block's run.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from hashlib import sha256
 from heapq import merge
-from itertools import groupby, repeat
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 from uuid import uuid4
 
@@ -39,6 +40,10 @@ PARTS = 128
 BLOCK_RECORDS, ENTRIES_AT_ONCE = 3_000_000, 1_000_000
 _BYTES_AT_ONCE = 1_000_000
 _ID_BITS = 24
+#: How byte-level vocabularies split texts before they merge bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters that all Unicode versions and pattern engines agree on, without very long words or gaps.
+_PLAIN = re.compile("(?:[!-~¡-ɏ]{0,200}[ \n\t]{1,50})*[!-~¡-ɏ]{0,200}")
 _DOC = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -61,6 +66,7 @@ class TokenizerPair:
     def __init__(self, byte_level: str, pieces: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.first = Tokenizer.from_file(byte_level)
@@ -75,6 +81,9 @@ class TokenizerPair:
         self.first_bytes = [b""] * self.first.get_vocab_size()
         for token, i in self.first.get_vocab().items():
             self.first_bytes[i] = bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
+        special = self.first.get_added_tokens_decoder()
+        ranks = {b: i for i, b in enumerate(self.first_bytes) if i not in special}
+        self.quick = tiktoken.Encoding("byte level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         ids = range(self.second.get_piece_size())
         self.second_bytes = [
             bytes([int(self.second.id_to_piece(i)[3:5], 16)])
@@ -88,9 +97,15 @@ class TokenizerPair:
         self.written = [f"{i}{mark}" for mark in (",", "|") for i in range(len(self.first_bytes))]
         self.written += [f"{i}{mark}" for mark in (",", ";") for i in ids]
 
+    def first_ids(self, texts: list[str]) -> list[list[int]]:
+        """The first tokenizer's ids of each text. Plain texts go through a quicker library with the same merges."""
+        ids = [self.quick.encode_ordinary(t) if _PLAIN.fullmatch(t) else None for t in texts]
+        others = iter(self.first.encode_batch_fast([t for t, own in zip(texts, ids) if own is None], add_special_tokens=False))
+        return [next(others).ids if own is None else own for own in ids]
+
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Both tokenizers' ids of each text; none where their bytes aren't those of a space and the text."""
-        first = [e.ids for e in self.first.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+        first = self.first_ids([f" {t}" for t in texts])
         second = self.second.encode(texts, num_threads=1)
         for i, text in enumerate(texts):
             whole = f" {text}".encode()
@@ -106,7 +121,7 @@ class TokenizerPair:
 def _joined(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All texts' ids in a row, and where each text's begin and end."""
     bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)])
-    return np.fromiter((i for own in ids for i in own), np.int64, bounds[-1]), bounds
+    return np.fromiter(chain.from_iterable(ids), np.int64, bounds[-1]), bounds
 
 
 def _expanded(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -116,7 +131,9 @@ def _expanded(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _distinct(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ids of each group, with how often they occur."""
-    key, n = np.unique(group << _ID_BITS | ids, return_counts=True)
+    key = np.sort(group << _ID_BITS | ids)
+    at = np.flatnonzero(np.diff(key, prepend=-1))
+    key, n = key[at], np.diff(at, append=len(key))
     return key >> _ID_BITS, key & ((1 << _ID_BITS) - 1), n
 
 
@@ -129,7 +146,9 @@ def link_tokens(pair: TokenizerPair, texts: list[str]) -> tuple[dict[str, np.nda
     a, a_bounds = _joined(first)
     b, b_bounds = _joined(second)
     a_ends, b_ends = np.cumsum(pair.first_lengths[a]), np.cumsum(pair.second_lengths[b])
-    common = np.intersect1d(a_ends, b_ends, assume_unique=False)
+    ended = np.zeros(a_ends[-1] + 1 if len(a) else 0, bool)
+    ended[a_ends] = True
+    common = b_ends[ended[b_ends]]
     a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
     n = len(common)
     a_sizes, b_sizes = np.bincount(a_group, minlength=n), np.bincount(b_group, minlength=n)

@@ -62,6 +62,17 @@ def test_links_equal_the_plain_version(spark, monkeypatch):
     assert links.token_links(rows.where("false"), "byte_bpe_50k.json", "piece_bpe_32k.model").count() == 0
 
 
+def test_the_quicker_library_gives_the_same_ids():
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = links.TokenizerPair(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    rng = random.Random(2)
+    sounds = ["th", "er", "in", "a", "e", "ll", "'", "é", "ß", "1", "20", ".", ",", "--", " ", " ", "  ", "\n", "\t", "A", "Qu", "$", "ing", "tion"]
+    texts = ["".join(rng.choices(sounds, k=40)) for _ in range(3000)] + ["it's 'll<|endoftext|>", "", " ", "x" * 500]
+    want = [e.ids for e in pair.first.encode_batch_fast(texts, add_special_tokens=False)]
+    assert pair.first_ids(texts) == want
+    assert sum(links._PLAIN.fullmatch(t) is not None for t in texts) == len(texts) - 1
+
+
 def test_repeated_and_missing_ids_count_each(spark):
     rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (2, None)], "doc_id long, text string")
     got = links.token_links(rows, "byte_bpe_50k.json", "piece_bpe_32k.model").collect()
