@@ -170,13 +170,24 @@ def _fit_machine(x: np.ndarray, y: np.ndarray, penalty: float = 3e-4, steps: int
 
 
 def _calibrate(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn margins into probabilities, by logistic regression."""
+    """Slope and offset that turn margins into probabilities, by logistic regression.
+
+    Newton's steps are halved until they bring the loss down; where few texts
+    are cleanly apart, whole ones would leap ever further.
+    """
     x = np.stack([margin, np.ones_like(margin)], axis=1)
+
+    def loss(w: np.ndarray) -> float:
+        return np.logaddexp(0, x @ w).sum() - (x @ w)[y].sum() + 5e-4 * (w @ w)
+
     w = np.array([1.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        w = w - np.linalg.solve(curve, x.T @ (p - y) + 1e-3 * w)
+        step = np.linalg.solve(curve, x.T @ (p - y) + 1e-3 * w)
+        while loss(w - step) > loss(w) and abs(step).max() > 1e-9:
+            step /= 2
+        w = w - step
     return float(w[0]), float(w[1])
 
 

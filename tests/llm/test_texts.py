@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from logflow.llm.html_text import visible_text
 from logflow.llm.lm_scoring import score_texts
 from logflow.llm.quality_rules import fit_quality
 from logflow.llm.token_counts import count_long, token_counts
-from logflow.llm.toxicity import fit_toxicity
+from logflow.llm.toxicity import _calibrate, fit_toxicity
 from logflow.llm.url_filter import split_name, url_verdicts
 
 from .brute_force import words
@@ -97,6 +98,13 @@ def test_toxicity_scores_are_finite_whatever_words_toxic_texts_hold(spark):
     assert fit_toxicity(labelled.where("false"), labelled).score(docs(spark, [])).count() == 0
 
 
+def test_calibration_of_few_texts_that_are_cleanly_apart():
+    for apart in (0.1, 1.0, 5.0):
+        toxic = np.arange(97) < 11
+        slope, offset = _calibrate(np.where(toxic, apart, -apart) + np.linspace(0, 0.05, 97), toxic)
+        assert slope * apart + offset > 0.5 > -0.5 > -slope * apart + offset and abs(slope) < 1000
+
+
 def test_toxic_passages_count_in_long_clean_texts(spark):
     rng = random.Random(4)
     calm = ["".join(rng.choices(["th", "er", "on", "an", "re", "st"], k=3)) for _ in range(300)]
