@@ -49,13 +49,16 @@ from logflow.operators.reports import (
     preview_rows,
     verb_status_report,
 )
+from logflow.operators.visits import frequent_request_paths, subscriber_identities
 
 __all__ = [
     "address_request_peaks",
     "banner_day_sketches",
     "banner_recommendations",
     "click_impressions",
+    "frequent_request_paths",
     "response_size_percentiles",
+    "subscriber_identities",
     "subscriber_reach",
     "subscriber_retention",
     "weekly_reach",
