@@ -8,9 +8,7 @@ sketch, however long it is.
 
 Items are partitioned by size, and a partition sets the length of its
 sketches. An item of ``n`` shingles may lack ``(1 - threshold) * n`` of them,
-so one hash more can't be missed altogether. Partitions that would need more
-than ``MAX_SKETCH`` hashes stop there: each hash is missed with a chance of
-``1 - threshold``, all of them with about one in four billion at 0.75.
+so with one hash more no document that contains it is missed.
 
 Candidates are then compared on their full sets of shingles, as text.
 """
@@ -22,14 +20,13 @@ from pyspark.sql import functions as F
 
 from .common import read_table, shingles, stored, words
 
-MAX_SKETCH = 16
 #: Sketches of at most so many hashes are sent to all executors (16 bytes each); larger ones are joined by a shuffle.
 BROADCAST_HASHES = 500_000
 
 
 def _sketches(items: DataFrame, threshold: float) -> DataFrame:
     largest = F.pow(F.lit(2), F.col("size_class") + 1) - 1
-    length = F.least(F.floor(largest * (1 - threshold)) + 1, F.lit(MAX_SKETCH)).cast("int")
+    length = (largest - F.ceil(largest * threshold - 1e-6) + 1).cast("int")
     return (
         items.withColumn("size_class", F.floor(F.log2(F.size("shingles"))))
         .withColumn("hashes", F.array_sort(F.transform("shingles", lambda s: F.xxhash64(s))))

@@ -9,7 +9,8 @@ indents, and the cells of a table are aligned in columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Generator, Iterator
 from html import unescape
 
 import pandas as pd
@@ -42,7 +43,10 @@ IMPLIED_ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
     "option": ({"option"}, {"select"}),
 }
-_PIECES = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: So many lists, quotes and tables within each other are set in; deeper ones keep their lines and marks.
+DEEPEST_INDENT = 50
+_PIECES = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+_TAG_ENDS = {True: re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"), False: re.compile("[^>]*+>")}
 _ATTRIBUTE = re.compile(r"([^\s/>=][^\s/>=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?")
 _MAY_HIDE = re.compile("hidden|style", re.I)
 _STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
@@ -74,24 +78,38 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The tree of what a page shows. Children are elements and texts."""
+    """The tree of what a page shows. Children are elements and texts.
+
+    Works through the page once. If a quote within a tag is never closed, quotes
+    mean nothing from there on; a tag that never ends is text.
+    """
     root = Element("html")
-    stack, at = [root], 0
+    stack, at, quotes = [root], 0, True
+    places: dict[str, list[int]] = defaultdict(list)  # where each tag's open elements are in the stack
+
+    def pop(height: int) -> None:
+        while len(stack) > height:
+            places[stack.pop().tag].pop()
 
     def close(tags: set[str], scope: set[str]) -> None:
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in tags:
-                del stack[i:]
-                return
-            if stack[i].tag in scope:
-                return
+        nearest = max((places[tag][-1] for tag in tags if places[tag]), default=0)
+        if nearest and all(places[tag][-1] <= nearest for tag in scope if places[tag]):
+            pop(nearest)
 
     def end_head() -> None:
         if stack[-1].tag == "head":
-            stack.pop()
+            pop(len(stack) - 1)
 
     while at < len(html):
         piece = _PIECES.search(html, at)
+        tag_end = None
+        if piece and piece[2]:
+            tag_end = _TAG_ENDS[quotes].match(html, piece.end())
+            if not tag_end:
+                quotes = False
+                tag_end = _TAG_ENDS[quotes].match(html, piece.end())
+            if not tag_end:
+                piece = None
         text = html[at : piece.start() if piece else len(html)]
         if text:
             if text.strip():
@@ -100,10 +118,10 @@ def parse(html: str) -> Element:
         if not piece:
             break
         at = piece.end()
-        end, tag, attributes = piece.groups()
-        if not tag:
+        if not tag_end:
             continue
-        tag = tag.lower()
+        end, tag, attributes = piece[1], piece[2].lower(), tag_end[0][:-1]
+        at = tag_end.end()
         if end:
             close({tag}, {"table"} if tag not in ("table", "body", "html") else set())
             continue
@@ -121,6 +139,7 @@ def parse(html: str) -> Element:
         if tag not in HIDDEN and not unseen(attributes):
             stack[-1].children.append(element)
         if tag not in VOID and tag not in RAW and not attributes.endswith("/"):
+            places[tag].append(len(stack))
             stack.append(element)
     return root
 
@@ -132,34 +151,43 @@ class _Lines:
     """
 
     def __init__(self) -> None:
-        self.lines: list[str] = [""]
+        self.lines: list[str] = []
+        self.line: list[str] = []  # the pieces of the last line
         self.breaks = self.feeds = 0
+        self.begun = False
 
     def end_line(self, breaks: int = 1) -> None:
         self.breaks, self.feeds = max(self.breaks, breaks), 0
 
+    def feed(self, times: int = 1) -> None:
+        for _ in range(times):
+            self.lines.append("".join(self.line))
+            self.line = []
+
     def write(self, text: str) -> None:
-        if self.breaks and text:
-            if any(self.lines):
-                self.lines += [""] * (self.breaks if self.lines[-1] else self.breaks - 1)
-            self.breaks = 0
-        self.lines[-1] += text
+        if not text:
+            return
+        if self.breaks and self.begun:
+            self.feed(self.breaks if self.line else self.breaks - 1)
+        self.breaks, self.begun = 0, True
+        self.line.append(text)
 
     def words(self, text: str) -> None:
         found = text.split()
+        spaced = not self.line or self.line[-1][-1] == " "
         if found:
-            glued = self.breaks or not self.lines[-1] or self.lines[-1][-1] == " " or not text[0].isspace()
+            glued = self.breaks or spaced or not text[0].isspace()
             self.write(("" if glued else " ") + " ".join(found) + (" " if text[-1].isspace() else ""))
-        elif text and not self.breaks and self.lines[-1] and self.lines[-1][-1] != " ":
-            self.lines[-1] += " "
+        elif text and not self.breaks and not spaced:
+            self.line.append(" ")
 
     def preformatted(self, text: str) -> None:
         """Text with its own line feeds and spaces; line feeds at either end of a block don't show."""
         for i, line in enumerate(text.split("\n")):
             self.feeds += i > 0
             if line:
-                if not self.breaks and any(self.lines):
-                    self.lines += [""] * self.feeds
+                if not self.breaks and self.begun:
+                    self.feed(self.feeds)
                 self.write(line)
                 self.feeds = 0
 
@@ -169,13 +197,29 @@ class _Lines:
             self.write((rest if i else first) + line if line or not i else " ")
 
     def finished(self) -> list[str]:
-        lines = [line.rstrip() for line in self.lines]
+        lines = [line.rstrip() for line in [*self.lines, "".join(self.line)]]
         while lines and not lines[-1]:
             lines.pop()
         return lines
 
 
-def _table(table: Element, pre: bool) -> list[str]:
+#: A step of rendering: yields the steps within it and gets their results, so that no page is too deep.
+Step = Generator["Step", "list[str] | None", "list[str] | None"]
+
+
+def _run(step: Step) -> list[str] | None:
+    steps, result = [step], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(result))
+            result = None
+        except StopIteration as end:
+            steps.pop()
+            result = end.value
+    return result
+
+
+def _table(table: Element, pre: bool, depth: int) -> Step:
     """The rows of a table, its cells aligned; cells of several lines stay side by side."""
     rows, captions, groups = [], [], [table]
     while groups:
@@ -184,12 +228,17 @@ def _table(table: Element, pre: bool) -> list[str]:
             if isinstance(child, str):
                 captions += [child.strip()] if child.strip() else []
             elif child.tag == "tr":
-                cells = [c for c in child.children if isinstance(c, Element) or c.strip()]
-                rows.append([render(c, pre) if isinstance(c, Element) else c.split("\n") for c in cells])
+                row = []
+                for cell in child.children:
+                    if isinstance(cell, Element):
+                        row.append((yield _lines(cell, pre, depth)))
+                    elif cell.strip():
+                        row.append(cell.split("\n"))
+                rows.append(row)
             elif child.tag in ("thead", "tbody", "tfoot", "colgroup"):
                 groups.append(child)
             else:
-                captions += render(child, pre)
+                captions += yield _lines(child, pre, depth)
     widths: list[int] = []
     for row in rows:
         for i, cell in enumerate(row):
@@ -203,7 +252,7 @@ def _table(table: Element, pre: bool) -> list[str]:
     return lines
 
 
-def _walk(element: Element, out: _Lines, pre: bool, depth: int = 0) -> None:
+def _walk(element: Element, out: _Lines, pre: bool, depth: int) -> Step:
     pre = pre or element.tag == "pre"
     start = attribute_values(element.attributes).get("start", "") if element.tag == "ol" else ""
     number = int(m[0]) if (m := re.match(r"\s*[0-9]{1,9}", start)) else 1
@@ -216,53 +265,40 @@ def _walk(element: Element, out: _Lines, pre: bool, depth: int = 0) -> None:
             out.preformatted("\n")
             continue
         if tag == "br":
-            out.write("")
-            out.lines.append("")
+            out.feed()
             continue
         breaks = 2 if tag in SPACED else 1 if tag in BLOCKS else 0
         if breaks:
             out.end_line(breaks)
-        if tag == "table":
-            out.block(_table(child, pre))
-        elif tag == "li":
-            mark = f"{number}. " if element.tag == "ol" else "- "
+        first = rest = "  " if tag in ("dd", "blockquote") else ""
+        if tag == "li":
+            first = f"{number}. " if element.tag == "ol" else "- "
+            rest = " " * len(first)
             number += 1
-            out.block(render(child, pre) or [""], mark, " " * len(mark))
-        elif tag in ("dd", "blockquote"):
-            out.block(render(child, pre), "  ", "  ")
-        elif depth > 200:  # deeper inline nesting shows nothing new; keep its text without recursion
-            (out.preformatted if pre else out.words)(_flat(child))
+        if depth == DEEPEST_INDENT and (first or tag == "table"):
+            out.write(first.lstrip())
+            yield _walk(child, out, pre, depth)
+        elif tag == "table":
+            out.block((yield _table(child, pre, depth + 1)))
+        elif first:
+            lines = yield _lines(child, pre, depth + 1)
+            out.block(lines or [""] * (tag == "li"), first, rest)
         else:
-            _walk(child, out, pre, depth + 1)
+            yield _walk(child, out, pre, depth)
         if breaks:
             out.end_line(breaks)
 
 
-def _flat(element: Element) -> str:
-    texts, todo = [], [element]
-    while todo:
-        node = todo.pop()
-        if isinstance(node, str):
-            texts.append(node)
-        else:
-            todo += reversed(node.children)
-    return " ".join(texts)
-
-
-def render(element: Element, pre: bool = False) -> list[str]:
+def _lines(element: Element, pre: bool = False, depth: int = 0) -> Step:
     """The lines of text that an element shows; ``pre`` if it stands in preformatted text."""
     out = _Lines()
-    _walk(element, out, pre)
+    yield _walk(element, out, pre, depth)
     return out.finished()
 
 
 def visible_text(html: str | None) -> str:
     """All visible text of a page; empty for null, and for a page that shows none."""
-    root = parse(html or "")
-    try:
-        return "\n".join(render(root))
-    except RecursionError:  # lists or tables nested hundreds deep
-        return " ".join(_flat(root).split())
+    return "\n".join(_run(_lines(parse(html or ""))))
 
 
 def render_pages(pages: DataFrame) -> DataFrame:

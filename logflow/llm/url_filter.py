@@ -9,7 +9,6 @@ decide, then weighs the words of host and path.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 
 from .common import LOWER, UPPER, read_table, stored, words
 
-#: Words of up to so many letters that make up at least this share of a corpus; there are at most 1 / share of them.
-LONGEST_WORD, LEAST_SHARE = 12, 1e-5
+#: No part of a host name between dots can be longer; longer ones in broken URLs aren't split.
+LONGEST_LABEL = 63
 
 
 class UrlRule(NamedTuple):
@@ -45,21 +44,20 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
-def word_costs(texts: DataFrame, text_col: str = "text") -> dict[str, float]:
-    """The negative log probability of each frequent word of a-z in a corpus."""
-    counted = texts.select(F.explode(words(F.col(text_col))).alias("word")).where(F.length("word") <= LONGEST_WORD)
-    counts = stored(counted.groupBy("word").count())
+def word_costs(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word`` and ``cost``, the negative log probability, of every word of a-z in a corpus."""
+    counts = stored(texts.select(F.explode(words(F.col(text_col))).alias("word")).groupBy("word").count())
     total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where((F.col("count") >= total * LEAST_SHARE) & F.col("word").rlike("^[a-z]+$"))
-    return {row["word"]: -math.log(row["count"] / total) for row in frequent.collect()}
+    return counts.where(F.col("word").rlike("^[a-z]+$")).select("word", (F.log(F.lit(total)) - F.log("count")).alias("cost"))
 
 
 def split_name(name: str, costs: dict[str, float], unknown: float = 12.0) -> list[str]:
     """The cheapest split of a name into words; letters outside all words cost ``unknown`` each and stay together."""
+    longest = max(map(len, costs), default=0)
     best: list[tuple[float, int, bool]] = [(0.0, 0, True)]
     for end in range(1, len(name) + 1):
         choices = [(best[end - 1][0] + unknown, end - 1, False)]
-        for start in range(max(0, end - LONGEST_WORD), end):
+        for start in range(max(0, end - longest), end):
             cost = costs.get(name[start:end])
             if cost is not None:
                 choices.append((best[start][0] + cost, start, True))
@@ -74,8 +72,35 @@ def split_name(name: str, costs: dict[str, float], unknown: float = 12.0) -> lis
     return found[::-1]
 
 
-def url_verdicts(pages: DataFrame, costs: dict[str, float], rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
-    """A verdict for each row of ``pages`` (``page_id``, ``url``).
+def host_words(hosts: DataFrame, costs: DataFrame) -> DataFrame:
+    """The words of each distinct ``host``, label after label, as ``host_words``.
+
+    Every label is split once. The words it may consist of come from a join of
+    its own substrings with ``costs``, so that the corpus may have any number
+    of words, of any length and however rare.
+    """
+    labels = stored(hosts.select("host").distinct().select("host", F.posexplode(F.split("host", "[.]")).alias("place", "label")))
+    names = labels.select("label").distinct()
+    ends = F.sequence(F.col("start"), F.length("label"))
+    parts = (
+        names.where(F.length("label").between(1, LONGEST_LABEL))
+        .select("label", F.explode(F.sequence(F.lit(1), F.length("label"))).alias("start"))
+        .select("label", F.explode(F.transform(ends, lambda end: F.substring("label", F.col("start"), end - F.col("start") + 1))).alias("word"))
+        .distinct()
+    )
+    known = parts.join(costs, "word").groupBy("label").agg(F.map_from_entries(F.collect_list(F.struct("word", "cost"))).alias("costs"))
+
+    @F.pandas_udf("array<string>")
+    def split(names: pd.Series, costs: pd.Series) -> pd.Series:
+        return pd.Series([split_name(name, dict(own or {})) for name, own in zip(names, costs)])
+
+    found = names.join(known, "label", "left").select("label", split("label", "costs").alias("words"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "words")))
+    return labels.join(found, "label").groupBy("host").agg(F.flatten(in_order["words"]).alias("host_words"))
+
+
+def url_verdicts(pages: DataFrame, costs: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
+    """A verdict for each row of ``pages`` (``page_id``, ``url``), with the words and costs of ``word_costs``.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest rule that
     fits, as host and path together, or null), ``verdict`` (``allow`` or
@@ -90,18 +115,9 @@ def url_verdicts(pages: DataFrame, costs: dict[str, float], rules: tuple[UrlRule
         rule = F.when(fits, r.host + r.path).otherwise(rule)
         verdict = F.when(fits, r.verdict).otherwise(verdict)
 
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, list[str]] = {}
-        for hosts in batches:
-            for name in {label for host in hosts.unique() for label in host.split(".")} - known.keys():
-                known[name] = split_name(name, costs)
-            yield hosts.map(lambda host: [word for label in host.split(".") for word in known[label]])
-            known = known if len(known) < 100_000 else {}
-
-    host_words = F.pandas_udf(tokens, "array<string>")
     path_words = F.split(F.regexp_replace(F.translate("path", UPPER, LOWER), "[0-9]+", "0"), r"[^\p{L}\p{N}]+")
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    urls = urls.select("*", rule.alias("rule"), verdict.alias("ruled"), host_words("host").alias("host_words"))
+    urls = urls.select("*", rule.alias("rule"), verdict.alias("ruled")).join(host_words(urls, costs), "host")
     urls = stored(urls.withColumn("row", F.monotonically_increasing_id()))
 
     seen = urls.select(

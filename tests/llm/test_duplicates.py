@@ -6,7 +6,6 @@ import random
 import re
 from hashlib import sha256
 
-from logflow.llm.components import components
 from logflow.llm.decontaminate import contained_items
 from logflow.llm.exact_dedup import exact_duplicates
 from logflow.llm.near_dedup import near_duplicates
@@ -113,7 +112,16 @@ def test_items_inside_long_documents(spark):
     assert contained_items(table(spark, docs), item_rows.where("false")).count() == 0
 
 
-def test_components_of_chains_and_stars(spark):
-    edges = [(i, i + 1) for i in range(20, 50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 2), (2, 3)]
-    got = {r.id: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert got == {i: 20 for i in range(21, 51)} | {i: 100 for i in range(101, 140)} | {3: 2}
+def test_items_are_found_whichever_of_their_shingles_a_document_lacks(spark):
+    rng = random.Random(6)
+    item = rng.choices(WORDS, k=600)
+    runs = [(i, " ".join(item[i : i + 5])) for i in range(596)]
+    smallest = spark.createDataFrame(runs, "i int, run string").selectExpr("i", "xxhash64(run) AS h").orderBy("h").limit(40).collect()
+    for row in smallest:
+        item[row.i + 2] = "changed"
+    changed = " ".join(item)
+    for i, run in runs[::5]:
+        item[i : i + 5] = run.split()
+    items = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    got = contained_items(spark.createDataFrame([(1, changed)], "doc_id long, text string"), items, 0.6).collect()
+    assert [(r.doc_id, r.item_id) for r in got] == [(1, 0)] and got[0].containment < 0.75

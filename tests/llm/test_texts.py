@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,7 @@ from logflow.llm.lm_scoring import score_texts
 from logflow.llm.quality_rules import fit_quality
 from logflow.llm.token_counts import count_long, token_counts
 from logflow.llm.toxicity import _calibrate, fit_toxicity
-from logflow.llm.url_filter import split_name, url_verdicts
+from logflow.llm.url_filter import host_words, split_name, url_verdicts, word_costs
 
 from .brute_force import words
 
@@ -140,6 +141,7 @@ def test_urls(spark):
     costs = {"free": 2.0, "bets": 3.0, "be": 1.5, "news": 2.0}
     assert split_name("freebetsnews", costs) == ["free", "bets", "news"]
     assert split_name("freeqqnews", costs) == ["free", "qq", "news"] and split_name("", costs) == []
+    costs = spark.createDataFrame(list(costs.items()), "word string, cost double")
     urls = ["http://A.net/x", "https://m.example.net/en/1?q", "x://example.com/de/", "http://w.org/fr/", "http://b.org?x/fr/", None, "no"]
     got = {r.page_id: (r.host, r.path, r.rule) for r in url_verdicts(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), costs).collect()}
     assert got == {
@@ -153,6 +155,31 @@ def test_urls(spark):
     }
 
 
+def test_hosts_are_split_into_rare_and_long_words(spark):
+    long = "incomprehensibilities"
+    texts = docs(spark, ["free news " * 60_000 + f"zyx {long} x1", None, ""])
+    hosts = spark.createDataFrame([(h,) for h in (f"{long}free.zyxnews.com", f"free{long}", "a" * 5000, "", "a..free")] * 2, "host string")
+    got = {r.host: r.host_words for r in host_words(hosts, word_costs(texts)).collect()}
+    assert got == {
+        f"{long}free.zyxnews.com": [long, "free", "zyx", "news", "com"],
+        f"free{long}": ["free", long],
+        "a" * 5000: ["a" * 5000],
+        "": [],
+        "a..free": ["a", "free"],
+    }
+
+
+def test_urls_without_a_rule_are_judged_by_their_words(spark):
+    # Made-up hosts: those of example.com/de/ are blocked, those of org/fr/ allowed.
+    urls = [f"http://casinobets.m{i}.example.com/de/win" for i in range(9)] + [f"http://newspaper.m{i}.org/fr/read" for i in range(9)]
+    urls += ["http://betscasino.biz/win", "http://papernews.biz/read", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    costs = word_costs(docs(spark, ["casino bets news paper"]))
+    got = {r.page_id: (r.rule, r.verdict) for r in url_verdicts(pages, costs).collect()}
+    assert len(got) == len(urls) and got[18] == (None, "block") and got[19] == (None, "allow")
+    assert url_verdicts(pages.where("false"), costs.where("false")).count() == 0
+
+
 def test_pages():
     page = "<title>x</title><p>one <b>two</b><p>3 &amp; 4<ul><li>a<li>b</ul><div hidden>no</div><script>'</p>'</script>"
     assert visible_text(page) == "one two\n\n3 & 4\n\n- a\n- b"
@@ -161,6 +188,18 @@ def test_pages():
     assert visible_text("<div>" * 3000 + "deep").strip() == "deep"
 
 
+def test_deep_and_broken_pages_keep_their_layout():
+    assert visible_text("<b>" * 3000 + "foo<i>bar</i> baz<p>new") == "foobar baz\n\nnew"
+    deep = [line for line in visible_text("<ul><li>a" * 2000).split("\n") if line]
+    assert len(deep) == 2000 and {line.strip() for line in deep} == {"- a"} and deep[3] == "      - a"
+    assert visible_text("<blockquote><table><tr><td>" * 1500 + "x").strip() == "x"
+    started = time.monotonic()
+    assert visible_text("<b " * 330_000 + "end").endswith("end")
+    assert visible_text("<b>a</i>" * 120_000) == "a" * 120_000
+    assert visible_text('<b x="<b>y" ' * 80_000 + "end").endswith("end")
+    assert time.monotonic() - started < 60
+
+
 def test_an_open_head_ends_where_the_page_begins():
     assert visible_text("<head><title>T</title>\n<meta charset=x><p>Hello<p>you") == "Hello\n\nyou"
     assert visible_text("<head><style>a{}</style>Hello <b>you</b>") == "Hello you"
