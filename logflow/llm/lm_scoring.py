@@ -21,6 +21,9 @@ one number per block.
 
 from __future__ import annotations
 
+import math
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,31 +108,87 @@ def _add_up(requests: pa.Table) -> pa.Table:
     ).append_column("types", pa.array(first * int((totals > 0).sum())))
 
 
+class Automaton:
+    """The part of the automaton that one block's texts can visit.
+
+    State 0 knows no words. Every other state is an n-gram, or the beginning of
+    a text. ``arcs`` has the number of the arc that leaves a state with a word,
+    under ``state * types + word``; ``weights`` and ``targets`` are the arcs'
+    log10 probabilities and the states they lead to. ``fails`` is each state's
+    failure arc, which costs ``failure``.
+    """
+
+    def __init__(self, types: int, failure: float) -> None:
+        self.types, self.failure, self.begin = types, failure, 0
+        self.arcs: dict[int, int] = {}
+        self.weights, self.targets, self.fails = array("d"), array("q"), array("q", [0])
+
+    def add_states(self, fails: np.ndarray) -> int:
+        """Adds a state for each failure arc; returns the number of the first."""
+        first = len(self.fails)
+        self.fails.frombytes(fails.astype(np.int64).tobytes())
+        return first
+
+    def add_arcs(self, states: np.ndarray, words: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> None:
+        first = len(self.weights)
+        self.arcs.update(zip((states * self.types + words).tolist(), range(first, first + len(words))))
+        self.weights.frombytes(weights.astype(np.float64).tobytes())
+        self.targets.frombytes(targets.astype(np.int64).tobytes())
+
+    def score(self, words: list[int]) -> float:
+        """Reads a text from left to right and adds up the arcs taken."""
+        arcs, types, weights, targets, fails = self.arcs, self.types, self.weights, self.targets, self.fails
+        state, total = self.begin, 0.0
+        for word in words:
+            arc = arcs.get(state * types + word)
+            while arc is None:
+                total += self.failure
+                state = fails[state]
+                arc = arcs.get(state * types + word)
+            total += weights[arc]
+            state = targets[arc]
+        return total
+
+
 def _scorer(order: int, backoff: float, tokens_seen: int, types_seen: int):
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, starts = _tokens(texts["text"])
         answers = answers.sort_by([("size", "ascending"), ("part", "ascending")])
         sizes = answers["size"].to_numpy()
-        contexts = None
+        before = np.zeros(len(tokens), np.int64)  # the state of the size - 1 words before each place
         for size in range(1, order + 1):
             counts = np.concatenate([_unpack(answers["counts"][int(i)].as_py(), np.int64) for i in np.flatnonzero(sizes == size)])
-            keys, which = np.unique(_ngrams(tokens, starts, size), return_inverse=True)
-            seen = counts[which]
+            keys, first, which = np.unique(_ngrams(tokens, starts, size), return_index=True, return_inverse=True)
+            seen, ngrams = counts[which], first
             if size == 1:
-                known = seen > 0
+                words, known = which, seen > 0
                 probability = (seen + 0.5) / (tokens_seen + 0.5 * (types_seen + 1))
                 base = np.log10(probability)
                 text_count = int(counts[np.searchsorted(keys, _END)])
+                automaton = Automaton(len(keys), math.log10(backoff))
+                after = np.zeros(len(tokens), np.int64)
             else:
                 arcs = (1 - backoff) * seen / np.maximum(contexts, 1) + backoff * probability
                 probability = np.where(contexts > 0, arcs, probability)
+                first = first[counts > 0]
+            shorter = after
+            if size < order:  # these n-grams are states themselves, and one more is the beginning of a text
+                state = automaton.add_states(np.append(shorter[ngrams], automaton.begin))
+                after = np.where(seen > 0, state + which, shorter)
+            automaton.add_arcs(before[first], words[first], np.log10(probability[first]), after[first])
+            if size < order:
+                automaton.begin = state + len(keys) if text_count else 0
+                before = np.empty_like(after)
+                before[1:] = after[:-1]
+                before[starts] = automaton.begin
             contexts = np.empty_like(seen)
             contexts[1:] = seen[:-1]
             contexts[starts] = text_count
-        lengths = np.diff(np.append(starts, len(tokens)))
+        ends = np.append(starts[1:], len(tokens))
         total = lambda values: pa.array(np.add.reduceat(values, starts))
+        scores = [automaton.score(words[low:high].tolist()) for low, high in zip(starts, ends)]
         return pa.table(
-            [texts["doc_id"], texts["learn"], pa.array(lengths), total(known.astype(np.int64)), total(base), total(np.log10(probability))],
+            [texts["doc_id"], texts["learn"], pa.array(ends - starts), total(known.astype(np.int64)), total(base), pa.array(scores, pa.float64())],
             ["doc_id", "learn", "n_tokens", "n_known", "base_score", "score"],
         )
 

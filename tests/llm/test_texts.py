@@ -30,22 +30,32 @@ def docs(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), DOCS).repartition(2)
 
 
-def test_language_model_equals_counting(spark):
-    texts = ["a b a b c", "A b\tc", None, "", "b c d", "a b a b c"] + ["z y"]
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_language_model_equals_counting(spark, order):
+    texts = ["a b a b c", "A b\tc", None, "", "b c d", "a b a b c", "c a b d a b a"] + ["z y", "b a b c z a b a b"]
     tokens = [words(t) + ["</s>"] for t in texts]
-    seen = [t for i, t in enumerate(tokens) if i != 6]
-    single = Counter(w for t in seen for w in t)
-    pairs = Counter(p for t in seen for p in zip(["</s>", *t], t))
+    seen = [["</s>"] * 2 + t for t in tokens[:-2]]
+    followed = Counter(tuple(t[i - n : i + 1]) for t in seen for i in range(2, len(t)) for n in range(order))
+    single = {gram[0]: n for gram, n in followed.items() if len(gram) == 1}
     total, types = sum(single.values()), len(single)
-    for row in score_texts(docs(spark, texts), F.col("doc_id") != 6, backoff=0.3).collect():
-        own = tokens[row.doc_id]
-        base = [(single[w] + 0.5) / (total + 0.5 * (types + 1)) for w in own]
-        score = 0.0
-        for before, word, p in zip(["</s>", *own], own, base):
-            score += math.log10(0.7 * pairs[before, word] / single[before] + 0.3 * p if single[before] else p)
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(w in single for w in own), total)
-        assert row.base_score == pytest.approx(sum(map(math.log10, base))) and row.score == pytest.approx(score)
-    assert score_texts(docs(spark, ["a"]).where("false"), F.lit(True)).count() == 0
+
+    def probability(before: tuple[str, ...], word: str) -> float:
+        if not before:
+            return (single.get(word, 0) + 0.5) / (total + 0.5 * (types + 1))
+        visits = sum(n for gram, n in followed.items() if gram[:-1] == before)
+        shorter = probability(before[1:], word)
+        return 0.7 * followed[*before, word] / visits + 0.3 * shorter if visits else shorter
+
+    for before in [("a", "b"), ("</s>", "</s>"), ("b",), ("z", "a"), ()]:
+        assert sum(probability(before, word) for word in [*single, "unknown"]) == pytest.approx(1)
+    for row in score_texts(docs(spark, texts), F.col("doc_id") < 7, order, backoff=0.3).collect():
+        own = ["</s>"] * 2 + tokens[row.doc_id]
+        base = sum(math.log10(probability((), word)) for word in own[2:])
+        score = sum(math.log10(probability(tuple(own[i - order + 1 : i]), own[i])) for i in range(2, len(own)))
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own) - 2, sum(w in single for w in own[2:]), total)
+        assert row.base_score == pytest.approx(base) and row.score == pytest.approx(score)
+    assert score_texts(docs(spark, ["a"]).where("false"), F.lit(True), order).count() == 0
+    assert score_texts(docs(spark, ["a"]), F.lit(None).cast("boolean"), order).first().score == 0
 
 
 def test_tokens_equal_the_libraries(spark):
