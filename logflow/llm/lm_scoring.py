@@ -33,7 +33,7 @@ from .common import fold, read_table, stored
 from .hashing import U64, Words, mix
 
 #: About so many characters of text make a block, which one task holds.
-BLOCK_CHARACTERS = 12_000_000
+BLOCK_CHARACTERS = 8_000_000
 _END = U64(0x5851F42D4C957F2D)
 
 
