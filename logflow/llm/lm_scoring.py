@@ -34,6 +34,8 @@ from .hashing import U64, Words, mix
 
 #: About so many characters of text make a block, which one task holds.
 BLOCK_CHARACTERS = 8_000_000
+#: The automaton is built for so many tokens of a block at a time, or for one longer text.
+TOKENS_AT_ONCE = 200_000
 _END = U64(0x5851F42D4C957F2D)
 
 
@@ -109,7 +111,7 @@ def _add_up(requests: pa.Table) -> pa.Table:
 
 
 class Automaton:
-    """The part of the automaton that one block's texts can visit.
+    """The part of the automaton that a few texts can visit.
 
     State 0 knows no words. Every other state is an n-gram, or the beginning of
     a text. ``arcs`` has the number of the arc that leaves a state with a word,
@@ -150,45 +152,65 @@ class Automaton:
         return total
 
 
+def _walk(tokens: np.ndarray, starts: np.ndarray, tables: list, backoff: float, tokens_seen: int, types_seen: int):
+    """Scores a few texts with their part of the automaton: known tokens, base score and score of each.
+
+    ``tables`` has the sorted n-grams of each size, from single words up, and their counts.
+    """
+    order = len(tables)
+    before = np.zeros(len(tokens), np.int64)  # the state of the size - 1 words before each place
+    for size, (ngrams_seen, ngram_counts) in enumerate(tables, 1):
+        keys, first, which = np.unique(_ngrams(tokens, starts, size), return_index=True, return_inverse=True)
+        counts = ngram_counts[np.searchsorted(ngrams_seen, keys)]
+        seen, ngrams = counts[which], first
+        if size == 1:
+            words, known = which, seen > 0
+            probability = (seen + 0.5) / (tokens_seen + 0.5 * (types_seen + 1))
+            base = np.log10(probability)
+            text_count = int(counts[np.searchsorted(keys, _END)])
+            automaton = Automaton(len(keys), math.log10(backoff))
+            after = np.zeros(len(tokens), np.int64)
+        else:
+            arcs = (1 - backoff) * seen / np.maximum(contexts, 1) + backoff * probability
+            probability = np.where(contexts > 0, arcs, probability)
+            first = first[counts > 0]
+        shorter = after
+        if size < order:  # these n-grams are states themselves, and one more is the beginning of a text
+            state = automaton.add_states(np.append(shorter[ngrams], automaton.begin))
+            after = np.where(seen > 0, state + which, shorter)
+        automaton.add_arcs(before[first], words[first], np.log10(probability[first]), after[first])
+        if size < order:
+            automaton.begin = state + len(keys) if text_count else 0
+            before = np.empty_like(after)
+            before[1:] = after[:-1]
+            before[starts] = automaton.begin
+        contexts = np.empty_like(seen)
+        contexts[1:] = seen[:-1]
+        contexts[starts] = text_count
+    ends = np.append(starts[1:], len(tokens))
+    scores = [automaton.score(words[low:high].tolist()) for low, high in zip(starts, ends)]
+    return np.add.reduceat(known.astype(np.int64), starts), np.add.reduceat(base, starts), np.array(scores)
+
+
 def _scorer(order: int, backoff: float, tokens_seen: int, types_seen: int):
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, starts = _tokens(texts["text"])
         answers = answers.sort_by([("size", "ascending"), ("part", "ascending")])
         sizes = answers["size"].to_numpy()
-        before = np.zeros(len(tokens), np.int64)  # the state of the size - 1 words before each place
+        tables = []
         for size in range(1, order + 1):
-            counts = np.concatenate([_unpack(answers["counts"][int(i)].as_py(), np.int64) for i in np.flatnonzero(sizes == size)])
-            keys, first, which = np.unique(_ngrams(tokens, starts, size), return_index=True, return_inverse=True)
-            seen, ngrams = counts[which], first
-            if size == 1:
-                words, known = which, seen > 0
-                probability = (seen + 0.5) / (tokens_seen + 0.5 * (types_seen + 1))
-                base = np.log10(probability)
-                text_count = int(counts[np.searchsorted(keys, _END)])
-                automaton = Automaton(len(keys), math.log10(backoff))
-                after = np.zeros(len(tokens), np.int64)
-            else:
-                arcs = (1 - backoff) * seen / np.maximum(contexts, 1) + backoff * probability
-                probability = np.where(contexts > 0, arcs, probability)
-                first = first[counts > 0]
-            shorter = after
-            if size < order:  # these n-grams are states themselves, and one more is the beginning of a text
-                state = automaton.add_states(np.append(shorter[ngrams], automaton.begin))
-                after = np.where(seen > 0, state + which, shorter)
-            automaton.add_arcs(before[first], words[first], np.log10(probability[first]), after[first])
-            if size < order:
-                automaton.begin = state + len(keys) if text_count else 0
-                before = np.empty_like(after)
-                before[1:] = after[:-1]
-                before[starts] = automaton.begin
-            contexts = np.empty_like(seen)
-            contexts[1:] = seen[:-1]
-            contexts[starts] = text_count
-        ends = np.append(starts[1:], len(tokens))
-        total = lambda values: pa.array(np.add.reduceat(values, starts))
-        scores = [automaton.score(words[low:high].tolist()) for low, high in zip(starts, ends)]
+            counts = [_unpack(answers["counts"][int(i)].as_py(), np.int64) for i in np.flatnonzero(sizes == size)]
+            tables.append((np.unique(_ngrams(tokens, starts, size)), np.concatenate(counts)))
+        bounds = np.append(starts, len(tokens))
+        results, low = [], 0
+        while low < len(starts):  # one text at least
+            high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + TOKENS_AT_ONCE, "right")) - 1)
+            part = tokens[bounds[low] : bounds[high]], starts[low:high] - bounds[low]
+            results.append(_walk(*part, tables, backoff, tokens_seen, types_seen))
+            low = high
+        columns = [np.diff(bounds), *map(np.concatenate, zip(*results))]
         return pa.table(
-            [texts["doc_id"], texts["learn"], pa.array(ends - starts), total(known.astype(np.int64)), total(base), pa.array(scores, pa.float64())],
+            [texts["doc_id"], texts["learn"], *map(pa.array, columns)],
             ["doc_id", "learn", "n_tokens", "n_known", "base_score", "score"],
         )
 
