@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logflow.functions.logtime import LOG_TIME_PATTERN, log_time_utc
-from logflow.operators.parsing import COMBINED_WITH_SUBSCRIBER, LineLayout, parse_access_lines
+from logflow.operators.parsing import COMBINED_WITH_SUBSCRIBER, LineLayout
 from logflow.sources.logs import numbered_lines, relative_path
-from logflow.sources.staging import stored
 
 LATE_LINE_COLUMNS = ("path", "line_no", "event_time", "latest_before", "seconds_late")
 CHUNK_LINES = 1_000_000
@@ -41,14 +40,9 @@ def late_lines(
     Columns: ``path`` (relative to ``root`` when given), ``line_no``,
     ``event_time`` and ``latest_before`` (UTC text) and ``seconds_late``.
     """
-    parsed = parse_access_lines(numbered_lines(spark, logs), layout=layout, keep=["_file", "line_no"])
-    timed = stored(
-        parsed.select(
-            "_file",
-            "line_no",
-            F.floor((F.col("line_no") - 1) / chunk_lines).alias("_chunk"),
-            log_time_utc("date_time", in_pattern).alias("_ts"),
-        ).where(F.col("_ts").isNotNull())
+    time = F.regexp_extract("value", layout.java_line_pattern, layout.groups.index("date_time") + 1)
+    timed = numbered_lines(spark, logs, log_time_utc(time, in_pattern)).where("value IS NOT NULL").select(
+        "_file", "line_no", F.floor((F.col("line_no") - 1) / chunk_lines).alias("_chunk"), F.col("value").alias("_ts")
     )
     before = Window.partitionBy("_file", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     earlier_chunks = Window.partitionBy("_file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.csv import EXPORT_DIALECT, Quoting
+from logflow.operators.banners import IMPRESSION_MARKER
 from logflow.operators.csv_encoding import render_csv_rows
+from logflow.operators.identity import CLICK_MARKER
 from logflow.operators.interactions import click_interactions
 from logflow.operators.parsing import parse_access_lines
+from logflow.operators.prediction import click_predictions as predict_clicks
 from logflow.operators.reports import hourly_clicks as clicks_per_hour
 from logflow.operators.reports import subscriber_click_summary as clicks_per_subscriber
 from logflow.operators.reports import verb_status_report as status_counts_by_verb
 from logflow.plans import sql_reports
 from logflow.plans.export import DEFAULT_OPTIONS, ExportOptions, export_branch, export_interactions
 from logflow.sinks.text import write_text_overwrite
-from logflow.sources.logs import log_lines, read_archive_day, read_gzip_log
+from logflow.sources.logs import log_lines, read_archive_day, read_gzip_log, read_lines_with_position
 
 
 Logs = str | Sequence[str] | DataFrame
@@ -53,6 +56,18 @@ def hourly_clicks(spark: SparkSession, logs: Logs) -> DataFrame:
     return clicks_per_hour(parsed_logs(spark, logs))
 
 
+def click_predictions(spark: SparkSession, logs: Logs, day: dt.date, root: str | None = None) -> DataFrame:
+    """How likely each ad shown from ``day`` on was to be clicked, and whether it was.
+
+    Columns: ``path`` (relative to ``root`` when given), ``line_no``, ``clicked``
+    and ``click_probability``, which rests on the days before ``day``.
+    """
+    ad = F.col("value").contains(IMPRESSION_MARKER) | F.col("value").contains(CLICK_MARKER)
+    lines = read_lines_with_position(spark, logs, root, F.when(ad, F.col("value"))).where("value IS NOT NULL")
+    key = ["path", "line_no"]
+    return predict_clicks(parse_access_lines(lines, keep=key), day, key)
+
+
 def verb_status_report(spark: SparkSession, logs: Logs) -> DataFrame:
     """Requests per method and status over the logs, in method order."""
     return status_counts_by_verb(parsed_logs(spark, logs))

@@ -11,8 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
-from logflow.operators.parsing import COMBINED_WITH_SUBSCRIBER, LineLayout, parse_access_lines, unparsed_lines
+from pyspark.sql import functions as F
+
+from logflow.operators.parsing import (
+    COMBINED_WITH_SUBSCRIBER,
+    LineLayout,
+    fits_layout,
+    parse_access_lines,
+    unparsed_lines,
+)
 from logflow.sources.logs import read_lines_with_position
 
 QUARANTINE_COLUMNS = ("path", "line_no", "value")
@@ -31,8 +38,9 @@ def quarantine_unparsed_lines(
 
     Both come from one read of the logs. Returns the quarantine table as stored.
     """
-    lines = read_lines_with_position(spark, logs, root)
-    bad = unparsed_lines(lines, layout=layout).select(*QUARANTINE_COLUMNS)
+    only_bad = None if parsed_dir else F.when(~fits_layout("value", layout), F.col("value"))
+    lines = read_lines_with_position(spark, logs, root, only_bad)
+    bad = unparsed_lines(lines.where("value IS NOT NULL"), layout=layout).select(*QUARANTINE_COLUMNS)
     bad.write.mode("overwrite").parquet(quarantine_dir)
     if parsed_dir is not None:
         parse_access_lines(lines, layout=layout).write.mode("overwrite").parquet(parsed_dir)

@@ -163,9 +163,15 @@ def log_lines(spark: SparkSession, logs: str | Sequence[str] | DataFrame) -> Dat
     return logs if isinstance(logs, DataFrame) else read_log_lines(spark, logs)
 
 
-def numbered_lines(spark: SparkSession, logs: str | Sequence[str] | DataFrame) -> DataFrame:
+def numbered_lines(
+    spark: SparkSession, logs: str | Sequence[str] | DataFrame, content: Column | None = None
+) -> DataFrame:
     """Every line with its file and its position there: ``_file`` (URI), ``line_no`` (from 1), ``value``.
 
+    ``content`` is what to keep of a line as ``value``, by default its text. Jobs
+    that need only a part of the lines, or a field, give an expression over
+    ``value`` that is null or short elsewhere, so that the logs aren't stored whole.
+
     Spark's text source does not number lines, and how it cuts files into
     ranges may change from one scan to the next. So the logs are read once, and
     each line is stored with the range it came from and a row index that grows
@@ -181,7 +187,7 @@ def numbered_lines(spark: SparkSession, logs: str | Sequence[str] | DataFrame) -
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_rid"),
-            F.col("value"),
+            (F.col("value") if content is None else content).alias("value"),
         )
     )
     counts = lines.groupBy("_file", "_block").agg(F.min("_rid").alias("_first"), F.count("*").alias("_n"))
@@ -197,13 +203,14 @@ def read_lines_with_position(
     spark: SparkSession,
     logs: str | Sequence[str] | DataFrame,
     root: str | None = None,
+    content: Column | None = None,
 ) -> DataFrame:
     """Lines with the file they come from and their 1-based position in it (:func:`numbered_lines`).
 
     Columns: ``path`` (relative to ``root`` when given, else the file URI),
     ``line_no`` and ``value``.
     """
-    return numbered_lines(spark, logs).select(relative_path(F.col("_file"), root).alias("path"), "line_no", "value")
+    return numbered_lines(spark, logs, content).select(relative_path(F.col("_file"), root).alias("path"), "line_no", "value")
 
 
 def relative_path(file_uri: Column, root: str | None) -> Column:
