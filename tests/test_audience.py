@@ -12,6 +12,7 @@ import pytest
 
 from logflow.operators import (
     address_request_peaks,
+    attribution,
     banner_day_sketches,
     banner_recommendations,
     click_impressions,
@@ -23,7 +24,7 @@ from logflow.operators import (
 )
 from logflow.plans.daily_totals import read_daily_totals, update_daily_totals
 from logflow.streaming import read_click_windows, start_click_windows_stream
-from tests.conftest import write_lines
+from tests.conftest import plan_text, write_lines
 
 START = datetime(2016, 3, 5, 22)
 
@@ -79,6 +80,19 @@ def test_recommendations(spark):
     assert set(got) == want and len(got) == len(want)
 
 
+def test_recommendations_shuffle_only_the_best_banners(spark, monkeypatch):
+    rng = random.Random(5)
+    own = {str(n): set(rng.sample(range(40), rng.choice([1, 2, 3]))) for n in range(300)}
+    rows = parse(spark, [line(START, f"/ck.php?bannerid={b}", n) for n, banners in own.items() for b in banners])
+    whole = {tuple(r) for r in banner_recommendations(rows, k=4).collect()}
+    monkeypatch.setattr(attribution, "CLICKS_AT_ONCE", 150)
+    monkeypatch.setattr(attribution, "PAIRS_AT_ONCE", 300)
+    monkeypatch.setattr(attribution, "_NUMBERS_AT_ONCE", 100)
+    in_parts = banner_recommendations(rows, k=4)
+    assert {tuple(r) for r in in_parts.collect()} == whole and len(whole) == 4 * len(own)
+    assert "FlatMapCoGroupsInArrow" in plan_text(in_parts)
+
+
 def test_reach_from_stored_days(spark, workdir):
     rng = random.Random(3)
     seen = {(b, day, rng.randrange(4000)) for b, n in (("A", 3000), ("B", 20)) for day in (0, 1, 5, 9) for _ in range(n)}
