@@ -8,6 +8,7 @@ from logflow.functions.csv import EXPORT_DIALECT, Quoting
 from logflow.operators.parsing import parse_access_lines
 from logflow.plans import export
 from logflow.plans.export import ExportOptions, interaction_lines
+from logflow.sinks import text as text_sinks
 from logflow.sinks import consolidate_text, write_single_file, write_text_overwrite
 from logflow.sources import read_log_lines
 from tests.conftest import (
@@ -24,7 +25,7 @@ from tests.conftest import (
 def file_lines(folder: str) -> list[str]:
     files = data_files(folder)
     assert len(files) == 1, files
-    with open(files[0], encoding="utf-8") as f:
+    with open(files[0], encoding="utf-8", newline="") as f:
         text = f.read()
     assert text == "" or text.endswith("\n")
     return text.split("\n")[:-1]
@@ -114,6 +115,29 @@ def test_single_file_sinks(spark, workdir):
     assert file_lines(f"{workdir}/one") == []
 
 
+def stage_sizes(spark, job) -> list[int]:
+    """The numbers of tasks of the stages that ``job`` runs."""
+    group = f"stages-{id(job)}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        job()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    return [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
+
+
+def test_many_tasks_fill_the_single_file(spark, workdir, monkeypatch):
+    lines = [f"{i} é" for i in range(2000)] + ["", "a\rb"]
+    write_text_overwrite(spark.createDataFrame([(x,) for x in lines], "value string").repartition(3), f"{workdir}/parts")
+    with open(f"{workdir}/parts/part-9.txt", "w") as f:
+        f.write("no line end")
+    monkeypatch.setattr(text_sinks, "BYTES_PER_TASK", 1000, raising=False)
+    assert max(stage_sizes(spark, lambda: consolidate_text(spark, f"{workdir}/parts", f"{workdir}/one"))) > 10
+    assert collections.Counter(file_lines(f"{workdir}/one")) == collections.Counter([*lines, "no line end"])
+
+
 def test_parts_only_export(spark, workdir):
     logs = write_lines(f"{workdir}/in/access.log-1", GOLDEN_LOG)
     parts = export.interaction_export(spark, logs, f"{workdir}/parts", None)
