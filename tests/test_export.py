@@ -138,6 +138,18 @@ def test_many_tasks_fill_the_single_file(spark, workdir, monkeypatch):
     assert collections.Counter(file_lines(f"{workdir}/one")) == collections.Counter([*lines, "no line end"])
 
 
+def many_tasks(spark, monkeypatch, job) -> None:
+    """Runs ``job`` and checks that its short output was copied by many tasks."""
+    monkeypatch.setattr(text_sinks, "BYTES_PER_TASK", 100, raising=False)
+    assert max(stage_sizes(spark, job)) >= 4
+
+
+def test_many_tasks_copy_clicks_before_visits(spark, workdir, monkeypatch):
+    logs = write_lines(f"{workdir}/in/access.log-1", GOLDEN_LOG)
+    many_tasks(spark, monkeypatch, lambda: export.interaction_export(spark, logs, f"{workdir}/parts", f"{workdir}/out"))
+    check_golden(file_lines(f"{workdir}/out"))
+
+
 def test_parts_only_export(spark, workdir):
     logs = write_lines(f"{workdir}/in/access.log-1", GOLDEN_LOG)
     parts = export.interaction_export(spark, logs, f"{workdir}/parts", None)
