@@ -150,6 +150,16 @@ def test_many_tasks_copy_clicks_before_visits(spark, workdir, monkeypatch):
     check_golden(file_lines(f"{workdir}/out"))
 
 
+def test_many_tasks_replace_a_stopped_copy(spark, workdir, monkeypatch):
+    logs = write_lines(f"{workdir}/in/access.log-1", GOLDEN_LOG)
+    # What a stopped copy leaves, made up for the test.
+    write_lines(f"{workdir}/out/.part-00000-old.txt.unfinished", ['"half'])
+    for _ in range(2):
+        many_tasks(spark, monkeypatch, lambda: export.interaction_export(spark, logs, f"{workdir}/parts", f"{workdir}/out"))
+        check_golden(file_lines(f"{workdir}/out"))
+    assert not [name for name in os.listdir(f"{workdir}/out") if name.endswith(".unfinished")]
+
+
 def test_parts_only_export(spark, workdir):
     logs = write_lines(f"{workdir}/in/access.log-1", GOLDEN_LOG)
     parts = export.interaction_export(spark, logs, f"{workdir}/parts", None)
