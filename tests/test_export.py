@@ -160,6 +160,13 @@ def test_many_tasks_replace_a_stopped_copy(spark, workdir, monkeypatch):
     assert not [name for name in os.listdir(f"{workdir}/out") if name.endswith(".unfinished")]
 
 
+def test_many_tasks_copy_tagged_rows(spark, workdir, monkeypatch):
+    logs = write_lines(f"{workdir}/in/access.log-1", GOLDEN_LOG)
+    tags = ExportOptions(click_tag="C", visit_tag="V")
+    many_tasks(spark, monkeypatch, lambda: export.interaction_export(spark, logs, f"{workdir}/parts", f"{workdir}/out", options=tags))
+    assert [line[-2] for line in file_lines(f"{workdir}/out")] == ["C"] * 2 + ["V"] * 5
+
+
 def test_parts_only_export(spark, workdir):
     logs = write_lines(f"{workdir}/in/access.log-1", GOLDEN_LOG)
     parts = export.interaction_export(spark, logs, f"{workdir}/parts", None)
