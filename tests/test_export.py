@@ -167,6 +167,14 @@ def test_many_tasks_copy_tagged_rows(spark, workdir, monkeypatch):
     assert [line[-2] for line in file_lines(f"{workdir}/out")] == ["C"] * 2 + ["V"] * 5
 
 
+def test_many_tasks_copy_minimal_quoting(spark, workdir, monkeypatch):
+    logs = write_lines(f"{workdir}/in/access.log-1", GOLDEN_LOG)
+    minimal = ExportOptions(dialect=EXPORT_DIALECT.with_quoting(Quoting.MINIMAL))
+    many_tasks(spark, monkeypatch, lambda: export.interaction_export(spark, logs, f"{workdir}/parts", f"{workdir}/out", options=minimal))
+    lines = file_lines(f"{workdir}/out")
+    assert len(lines) == 7 and ",005500000007,curl/8.0,/ads/ckXphp,C" in lines[2:]
+
+
 def test_parts_only_export(spark, workdir):
     logs = write_lines(f"{workdir}/in/access.log-1", GOLDEN_LOG)
     parts = export.interaction_export(spark, logs, f"{workdir}/parts", None)
