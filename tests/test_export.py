@@ -175,6 +175,14 @@ def test_many_tasks_copy_minimal_quoting(spark, workdir, monkeypatch):
     assert len(lines) == 7 and ",005500000007,curl/8.0,/ads/ckXphp,C" in lines[2:]
 
 
+def test_many_tasks_copy_records(spark, workdir, monkeypatch):
+    write_lines(f"{workdir}/in/access.log-1", GOLDEN_LOG)
+    parse_access_lines(read_log_lines(spark, f"{workdir}/in")).write.parquet(f"{workdir}/records")
+    records = spark.read.parquet(f"{workdir}/records")
+    many_tasks(spark, monkeypatch, lambda: export.export_interactions(spark, records, f"{workdir}/parts", f"{workdir}/out"))
+    check_golden(file_lines(f"{workdir}/out"))
+
+
 def test_parts_only_export(spark, workdir):
     logs = write_lines(f"{workdir}/in/access.log-1", GOLDEN_LOG)
     parts = export.interaction_export(spark, logs, f"{workdir}/parts", None)
