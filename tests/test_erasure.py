@@ -47,6 +47,21 @@ def test_lines_that_mention_a_number_go(spark, archive, workdir):
     assert contents(f"{workdir}/again") == contents(f"{workdir}/copy")
 
 
+def test_each_file_is_copied_once_and_by_many_tasks(spark, workdir):
+    for i in range(64):
+        write_lines(f"{workdir}/archive/2016/03/05/access/a/access.log-{i}", ["keep", "5500"] if i else [])
+    report = erase_subscribers(spark, f"{workdir}/archive", f"{workdir}/copy", ["5500"])
+    assert sorted((r.kept, r.removed) for r in report.collect()) == [(0, 0)] + [(1, 1)] * 63
+    assert len(data_files(report.inputFiles()[0].removeprefix("file://").rpartition("/")[0])) > 1
+
+
+def test_few_and_many_numbers_match_the_same():
+    # Made-up numbers.
+    few, many = ["5500", "+44 (0)"], ["5500", "+44 (0)", *(f"99{i:04}" for i in range(50))]
+    for line in (b"x15500999", b"a +44 (0)1", b"550 0", b"+44 0", b""):
+        assert mentions(few)(line) == mentions(many)(line) == (b"5500" in line or b"+44 (0)" in line)
+
+
 def test_an_empty_list_keeps_every_byte(spark, workdir):
     os.makedirs(f"{workdir}/archive")
     odd = b"no line feed at the end \xff\r\n\n" + b"long " * 2_000_000
