@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from logflow.streaming import (
+    start_click_report_stream,
     start_click_windows_stream,
     start_status_counts_stream,
 )
@@ -36,3 +37,8 @@ def test_status_counts_list_with_few_tasks(spark, workdir, many_logs):
 def test_click_windows_lists_with_few_tasks(spark, workdir, many_logs):
     query = start_click_windows_stream(spark, many_logs, f"{workdir}/out", f"{workdir}/ckpt", trigger=NOW)
     assert 1 < most_tasks(spark, query) <= 32
+
+
+def test_click_report_lists_with_few_tasks(spark, workdir, many_logs):
+    query = start_click_report_stream(spark, many_logs, f"{workdir}/out", f"{workdir}/ckpt", trigger=NOW)
+    assert 1 < most_tasks(spark, query) <= 32
