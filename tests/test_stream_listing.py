@@ -7,6 +7,7 @@ import pytest
 from logflow.streaming import (
     start_click_report_stream,
     start_click_windows_stream,
+    start_interaction_export_stream,
     start_status_counts_stream,
 )
 from tests.conftest import GOLDEN_LOG, write_lines
@@ -42,3 +43,8 @@ def test_click_windows_lists_with_few_tasks(spark, workdir, many_logs):
 def test_click_report_lists_with_few_tasks(spark, workdir, many_logs):
     query = start_click_report_stream(spark, many_logs, f"{workdir}/out", f"{workdir}/ckpt", trigger=NOW)
     assert 1 < most_tasks(spark, query) <= 32
+
+
+def test_interaction_export_lists_with_few_tasks(spark, workdir, many_logs):
+    query = start_interaction_export_stream(spark, many_logs, f"{workdir}/out", f"{workdir}/ckpt", trigger=NOW)
+    assert 1 < most_tasks(spark, query) <= 32
