@@ -31,7 +31,7 @@ def most_tasks(spark, query) -> int:
 
 
 def test_status_counts_list_with_few_tasks(spark, workdir, many_logs):
-    query = start_status_counts_stream(spark, many_logs, f"{workdir}/out", f"{workdir}/ckpt", NOW)
+    query = start_status_counts_stream(spark, many_logs, f"{workdir}/out", f"{workdir}/ckpt", trigger=NOW)
     assert 1 < most_tasks(spark, query) <= 32
 
 
